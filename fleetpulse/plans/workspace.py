@@ -1,0 +1,32 @@
+"""Where jobs write their tables, checkpoints and snapshots.
+
+Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``,
+so that written tables and streaming checkpoints survive the loss of any
+executor. Only a local-mode session without that setting gets a fresh local
+folder of its own.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set one only for a local session without it."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="fleetpulse-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared root."""
+    return f"{shared_root(spark)}/fleetpulse/{job}/{uuid.uuid4().hex}"
