@@ -146,14 +146,15 @@ def consecutive_pairs(
     keys: Sequence[str] = ("trip_id",),
     carry: Sequence[str] = ("delay",),
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    trip_column: str = "trip_id",
 ) -> DataFrame:
     """Every row that has a predecessor in its trip, with the predecessor's values.
 
-    Rows whose first key (the trip id) is NULL never pair: they belong to no
-    trip. Other keys may be NULL and then act as ordinary values. A trip of n
-    rows yields n - 1 pairs, numbered by the later row.
+    Rows whose ``trip_column`` is NULL never pair: they belong to no trip.
+    Other keys may be NULL and then act as ordinary values. A trip of n rows
+    yields n - 1 pairs, numbered by the later row.
     """
-    trips = obs.where(F.col(keys[0]).isNotNull())
+    trips = obs.where(F.col(trip_column).isNotNull())
     numbered = sequence(trips, keys, TRIP_ORDER, carry, "trip_msg_order", max_group_rows)
     return numbered.where(F.col("trip_msg_order") > 1)
 
