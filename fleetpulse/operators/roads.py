@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.spikes import hotspot_order
+
 # Road classes drawn on the map; matched as case-sensitive substrings of the
 # ``highway`` tag, so ``primary_link`` and ``service_road`` match as well.
 MAJOR_ROAD_PATTERN = "motorway|trunk|primary|secondary|road"
@@ -42,12 +44,7 @@ def road_vertices(roads: DataFrame) -> DataFrame:
 
 def ranked(hotspots: DataFrame) -> DataFrame:
     """Number a (small, already limited) hotspot ranking from 1 in its order."""
-    w = Window.orderBy(
-        F.col("count").desc(),
-        F.col("min_delta").asc_nulls_first(),
-        F.col("x").asc_nulls_first(),
-        F.col("y").asc_nulls_first(),
-    )
+    w = Window.orderBy(*hotspot_order())
     return hotspots.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

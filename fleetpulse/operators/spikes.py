@@ -17,13 +17,14 @@ from fleetpulse.operators.sequence import DEFAULT_MAX_GROUP_ROWS, consecutive_pa
 DEFAULT_THRESHOLD = -62
 DEFAULT_TOP_K = 25
 
-# Ranking order of hotspots: most spikes first, then steepest drop, then position.
-HOTSPOT_ORDER = (
-    F.col("count").desc(),
-    F.col("min_delta").asc_nulls_first(),
-    F.col("x").asc_nulls_first(),
-    F.col("y").asc_nulls_first(),
-)
+def hotspot_order() -> list[Column]:
+    """Ranking order of hotspots: most spikes first, then steepest drop, then position."""
+    return [
+        F.col("count").desc(),
+        F.col("min_delta").asc_nulls_first(),
+        F.col("x").asc_nulls_first(),
+        F.col("y").asc_nulls_first(),
+    ]
 
 
 def delay_changes(
@@ -40,9 +41,11 @@ def delay_changes(
     """
     carry = list(dict.fromkeys(["delay", *carry]))
     pairs = consecutive_pairs(obs, keys, carry, max_group_rows)
+    fixed = {*keys, "trip_msg_order", "x", "y", "delay_delta"}
+    kept = [c for c in dict.fromkeys([*extra, *carry[1:]]) if c not in fixed]
     prev = [f"prev_{c}" for c in carry if c != "delay"]
     return pairs.select(
-        *keys, "trip_msg_order", "x", "y", delay_delta(pairs).alias("delay_delta"), *extra, *carry[1:], *prev
+        *keys, "trip_msg_order", "x", "y", delay_delta(pairs).alias("delay_delta"), *kept, *prev
     )
 
 
@@ -75,7 +78,7 @@ def spike_locations(spiked: DataFrame, *by: str) -> DataFrame:
 
 def top_locations(locations: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` locations with the most spikes (ties: steepest drop, then x, y)."""
-    return locations.orderBy(*HOTSPOT_ORDER).limit(k)
+    return locations.orderBy(*hotspot_order()).limit(k)
 
 
 def top_locations_per(locations: DataFrame, by: Sequence[str], k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -84,7 +87,7 @@ def top_locations_per(locations: DataFrame, by: Sequence[str], k: int = DEFAULT_
     The rank filter lets Spark cut each group to ``k`` rows per task before the
     shuffle, so even a group holding most locations moves only ``k`` rows per task.
     """
-    w = Window.partitionBy(*by).orderBy(*HOTSPOT_ORDER)
+    w = Window.partitionBy(*by).orderBy(*hotspot_order())
     return (
         locations.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
