@@ -159,3 +159,13 @@ SELECT CAST(t.threshold AS INTEGER) AS threshold,
        COALESCE(SUM(n), 0) AS spikes, COUNT(l.threshold) AS locations, COALESCE(MAX(n), 0) AS top_count
 FROM t LEFT JOIN l ON l.threshold = t.threshold GROUP BY t.threshold
 """
+
+# Spikes over messages with a readable time, as a stream sees them.
+_TIMED_CHANGES_SQL = DELAY_CHANGES_SQL.replace("FROM obs WHERE trip_id IS NOT NULL", 'FROM obs WHERE trip_id IS NOT NULL AND "timestamp" IS NOT NULL')
+
+TIMED_SPIKE_EVENTS_SQL = f"SELECT * FROM ({_TIMED_CHANGES_SQL}) WHERE delay_delta < -62"
+
+TIMED_RECOVERY_HOTSPOTS_SQL = f"""
+SELECT COUNT(*) AS count, MIN(delay_delta) AS min_delta, x, y FROM ({TIMED_SPIKE_EVENTS_SQL})
+GROUP BY x, y ORDER BY count DESC, min_delta ASC NULLS FIRST, x ASC NULLS FIRST, y ASC NULLS FIRST LIMIT 25
+"""
