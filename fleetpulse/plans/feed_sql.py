@@ -13,20 +13,20 @@ WITH r AS (
   FROM feed_records
 ),
 v AS (
-  SELECT *, coalesce(json_valid(txt), false) AS valid FROM r
+  SELECT * REPLACE (CASE WHEN coalesce(json_valid(txt), false) THEN txt END AS txt) FROM r
 ),
 o AS (
-  SELECT *, CASE WHEN valid THEN json_type(txt) = 'OBJECT' ELSE false END AS is_object FROM v
+  SELECT *, coalesce(json_type(txt) = 'OBJECT', false) AS is_object FROM v
 ),
 m AS (
   SELECT *,
-    CASE WHEN is_object THEN
-      coalesce(json_type(json_extract(txt, '$.geometry')) = 'OBJECT', false)
-      OR coalesce(json_type(json_extract(txt, '$.properties')) = 'OBJECT', false)
-      OR coalesce(json_type(json_extract(txt, '$.type')) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN'), false)
-    ELSE false END AS decodable,
-    CASE WHEN is_object THEN json_extract_string(txt, '$.properties.last_position.origin_timestamp') END AS origin
-  FROM o
+    is_object AND (
+      coalesce(json_type(json_extract(otxt, '$.geometry')) = 'OBJECT', false)
+      OR coalesce(json_type(json_extract(otxt, '$.properties')) = 'OBJECT', false)
+      OR coalesce(json_type(json_extract(otxt, '$.type')) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN'), false)
+    ) AS decodable,
+    json_extract_string(otxt, '$.properties.last_position.origin_timestamp') AS origin
+  FROM (SELECT *, CASE WHEN is_object THEN txt END AS otxt FROM o)
 )
 SELECT topic, "partition", "offset", "timestamp", value IS NULL AS null_payload, decodable,
        CASE WHEN decodable THEN {_INSTANT.format(t="origin")} END AS sent
