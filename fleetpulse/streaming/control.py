@@ -1,0 +1,58 @@
+"""Control records that close a bounded replay of a stream.
+
+A windowed aggregate in append mode emits a window once the watermark passes
+its end. When a finished table is replayed as a stream, the watermark never
+passes the last windows. Closing writes one control record with a
+far-future time into the job's control folder; the control stream is unioned
+with the data, moves the watermark past everything, and the control record's
+own group (a reserved key) never reaches the output.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CLOSING_TIME = "2200-01-01 00:00:00"
+CONTROL_KEY = "\u0000control"
+
+
+def ensure(spark: SparkSession, path: str, schema: str) -> None:
+    """Create the (possibly empty) control folder so the control stream can start."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def close(spark: SparkSession, path: str, schema: str, time_column: str, key_column: str) -> None:
+    """Append the closing record: far-future time, reserved key, NULL elsewhere."""
+    template = spark.createDataFrame([], schema)
+    row = spark.range(1).select(
+        *[
+            F.to_timestamp(F.lit(CLOSING_TIME)).alias(f.name)
+            if f.name == time_column
+            else F.lit(CONTROL_KEY).alias(f.name)
+            if f.name == key_column
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in template.schema.fields
+        ]
+    )
+    template.unionByName(row).write.mode("append").parquet(path)
+
+
+def with_control(spark: SparkSession, stream: DataFrame, path: str, schema: str) -> DataFrame:
+    """The data stream plus the control records of ``path``."""
+    ensure(spark, path, schema)
+    return stream.unionByName(spark.readStream.schema(schema).parquet(path))
+
+
+def control_flag(key_column: str):
+    """Aggregate marking the control record's group.
+
+    Dropping control groups must filter on this aggregated flag: a filter on
+    the grouping key would be pushed below the watermark and remove the
+    control record before it can move the watermark.
+    """
+    return F.max(F.col(key_column) == F.lit(CONTROL_KEY)).alias("_control")
+
+
+def without_control(df: DataFrame) -> DataFrame:
+    return df.where(~F.col("_control")).drop("_control")

@@ -1,17 +1,15 @@
 """Streaming landing and the streaming spike detector, across batches and restarts."""
 
-import os
-import uuid
-
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import observations
-from fleetpulse.plans import feed
+from fleetpulse.plans import feed, streams, streams_sql, trams_sql
 from fleetpulse.plans.workspace import run_folder
 from fleetpulse.sources import ingest
 from fleetpulse.streaming import monitor
-from tests.conftest import normalised_rows
+from tests.conftest import assert_same_rows, duck_for, normalised_rows
 
 
 def test_collect_rerun_lands_each_record_once(spark, data_root):
@@ -41,3 +39,19 @@ def test_spike_stream_across_batches_and_restart_equals_batch(spark, data_root):
 
     ranking = monitor.replay_ranking(spark, f"{inbox}/*", root, close=False)
     assert normalised_rows(ranking.collect()) == normalised_rows(sp.top_locations(sp.spike_locations(batch)).collect())
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.stream_fleet_volume, streams_sql.STREAM_FLEET_VOLUME_SQL),
+        (streams.stream_ingest_quality, streams_sql.STREAM_INGEST_QUALITY_SQL),
+        (streams.latest_vehicle_state, streams_sql.LATEST_VEHICLE_STATE_SQL),
+        (streams.stream_spike_events, trams_sql.TIMED_SPIKE_EVENTS_SQL),
+        (streams.monitor_hotspots, trams_sql.TIMED_RECOVERY_HOTSPOTS_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+def test_streamed_result_matches_duckdb(spark, data_root, job, sql):
+    tables_dir = f"{data_root}/odd"
+    assert_same_rows(job(spark, tables_dir), duck_for(tables_dir), sql)
