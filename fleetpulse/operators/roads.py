@@ -35,10 +35,10 @@ def major_roads(
     return kept.select("way_id", "highway", "points")
 
 
-def road_vertices(roads: DataFrame) -> DataFrame:
-    """One row per vertex: ``way_id, seq`` (from 0), ``x, y``."""
-    return roads.select("way_id", F.posexplode("points").alias("seq", "p")).select(
-        "way_id", F.col("seq").cast("int").alias("seq"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
+def road_vertices(roads: DataFrame, *keep: str) -> DataFrame:
+    """One row per vertex: ``way_id``, ``keep`` columns, ``seq`` (from 0), ``x, y``."""
+    return roads.select("way_id", *keep, F.posexplode("points").alias("seq", "p")).select(
+        "way_id", *keep, F.col("seq").cast("int").alias("seq"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
 
 

@@ -58,8 +58,7 @@ def hotspot_nearest_major_road(spark: SparkSession, tables_dir: str) -> DataFram
     """Each ranked tram hotspot with the nearest major road (no map box) and its distance."""
     hot = _ranked_hotspots(spark, tables_dir)
     roads = rd.major_roads(read_table(spark, tables_dir, "ways"), box=None)
-    vertices = rd.road_vertices(roads).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    vertices = vertices.join(roads.select("way_id", "highway"), "way_id")
+    vertices = rd.road_vertices(roads, "highway").where(F.col("x").isNotNull() & F.col("y").isNotNull())
     located = hot.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "rank", F.col("x").alias("_hx"), F.col("y").alias("_hy")
     )

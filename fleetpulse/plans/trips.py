@@ -274,3 +274,33 @@ def hotspot_daily_snapshots(spark: SparkSession, tables_dir: str, location: str
     )
     back = spark.read.schema("rank int, count bigint, min_delta bigint, x double, y double, day date").parquet(location)
     return back.select("day", "rank", "count", "min_delta", "x", "y")
+
+
+def segment_recovery_hotspots(spark: SparkSession, tables_dir: str, k: int = sp.DEFAULT_TOP_K) -> DataFrame:
+    """Recovery hotspots by stop segment instead of exact coordinates.
+
+    Each spike is placed on the segment its later message reports, from the
+    last stop passed to the next stop. Segments pool the GPS noise that splits
+    one physical place into many exact coordinates. Per segment: spikes,
+    distinct trips, steepest drop; the top ``k`` by spikes, then steepest drop,
+    then stop ids.
+    """
+    spiked = _spikes_with(
+        spark,
+        tables_dir,
+        {
+            "from_stop": F.col("properties.last_position.last_stop.id"),
+            "to_stop": F.col("properties.last_position.next_stop.id"),
+        },
+    )
+    per_segment = spiked.groupBy("from_stop", "to_stop").agg(
+        F.count(F.lit(1)).alias("spikes"),
+        F.countDistinct("trip_id").alias("trips"),
+        F.min("delay_delta").alias("min_delta"),
+    )
+    return per_segment.orderBy(
+        F.col("spikes").desc(),
+        F.col("min_delta").asc_nulls_first(),
+        F.col("from_stop").asc_nulls_first(),
+        F.col("to_stop").asc_nulls_first(),
+    ).limit(k)

@@ -137,3 +137,16 @@ SELECT day, rank, count, min_delta, x, y FROM (
          x ASC NULLS FIRST, y ASC NULLS FIRST) AS INTEGER) AS rank FROM l
 ) WHERE rank <= 25
 """
+
+SEGMENT_RECOVERY_HOTSPOTS_SQL = f"""
+WITH obs AS ({observation_sql("trams", ", properties.last_position.last_stop.id AS from_stop, properties.last_position.next_stop.id AS to_stop")}),
+seq AS (
+  SELECT *, LAG(delay) OVER ({TRIP_WINDOW}) AS prev_delay, ROW_NUMBER() OVER ({TRIP_WINDOW}) AS n
+  FROM obs WHERE trip_id IS NOT NULL
+)
+SELECT from_stop, to_stop, COUNT(*) AS spikes, COUNT(DISTINCT trip_id) AS trips,
+       MIN(CAST(delay AS BIGINT) - CAST(prev_delay AS BIGINT)) AS min_delta
+FROM seq WHERE n > 1 AND CAST(delay AS BIGINT) - CAST(prev_delay AS BIGINT) < -62
+GROUP BY from_stop, to_stop
+ORDER BY spikes DESC, min_delta ASC NULLS FIRST, from_stop ASC NULLS FIRST, to_stop ASC NULLS FIRST LIMIT 25
+"""
