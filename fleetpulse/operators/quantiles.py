@@ -75,3 +75,36 @@ def trimmed_threshold(
         F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("kept"),
         F.col("threshold").cast("double").alias("threshold"),
     )
+
+
+def exact_quantile_by_rank(values: DataFrame, by: Sequence[str], column: str, q: float, name: str) -> DataFrame:
+    """Exact ``q`` quantile per ``by`` group for values of unbounded cardinality.
+
+    ``F.percentile`` keeps one counter per distinct value in one buffer per
+    group; for fine-grained doubles (lags in microseconds) that grows with the
+    data. Here each group's values are ranked with the skew-safe sequencer,
+    and only the two ranks around position q(n-1) are kept and interpolated.
+    Returns ``by`` and ``name`` for groups with at least one non-NULL value.
+    """
+    from fleetpulse.operators.sequence import sequence
+
+    by = list(by)
+    present = values.where(F.col(column).isNotNull()).select(*by, column)
+    counts = present.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = sequence(present, by, (column,), (), "_r")
+    pos = F.lit(q) * (F.col("_n") - 1)
+    lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
+    keys = [f"_k{i}" for i in range(len(by))]
+    joined = ranked.join(
+        counts.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], "_n"),
+        [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)] or F.lit(True),
+        "inner",
+    )
+    picked = joined.where((F.col("_r") == lo) | (F.col("_r") == hi)).groupBy(*by).agg(
+        F.max(F.when(F.col("_r") == lo, F.col(column))).alias("_lo"),
+        F.max(F.when(F.col("_r") == hi, F.col(column))).alias("_hi"),
+        F.first(pos - F.floor(pos)).alias("_frac"),
+    )
+    return picked.select(
+        *by, (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).cast("double").alias(name)
+    )

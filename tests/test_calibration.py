@@ -47,3 +47,19 @@ def test_quantiles_increase(spark):
     rows = quantile_table(values(spark, [3, 1, 2, 10, None]), "delay", (0.0, 0.5, 0.9, 1.0)).orderBy("q").collect()
     assert [r.value for r in rows[:2]] == [1.0, 2.5] and rows[3].value == 10.0
     assert abs(rows[2].value - 7.9) < 1e-9
+
+
+def test_rank_quantile_equals_percentile(spark):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.quantiles import exact_quantile_by_rank
+
+    df = spark.range(0, 3001).select(
+        (F.col("id") % 3).alias("g"), (F.sin(F.col("id")) * 1000).alias("v")
+    ).union(spark.createDataFrame([(7, None)], "g long, v double"))
+    for q in (0.0, 0.37, 0.5, 1.0):
+        want = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", F.lit(q)).alias("p")).collect() if r.p is not None}
+        got = {r.g: r.m for r in exact_quantile_by_rank(df, ["g"], "v", q, "m").collect()}
+        assert got.keys() == want.keys()
+        for g in want:
+            assert abs(got[g] - want[g]) < 1e-9
