@@ -18,8 +18,11 @@ CONTROL_KEY = "\u0000control"
 
 
 def ensure(spark: SparkSession, path: str, schema: str) -> None:
-    """Create the (possibly empty) control folder so the control stream can start."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    """Create the (empty) control folder, if missing, so the control stream can start."""
+    from fleetpulse.sources.ingest import path_exists
+
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
 def close(spark: SparkSession, path: str, schema: str, time_column: str, key_column: str) -> None:

@@ -35,7 +35,6 @@ def start_spike_table(
     once: bool = True,
 ) -> StreamingQuery:
     """Append spikes of ``messages`` to ``<root>/spikes``; state in ``<root>/checkpoints/spikes``."""
-    ss.ensure_control(spark, f"{root}/control")
     spikes = ss.spike_stream(ss.observation_stream(spark, messages, f"{root}/control"), lateness, threshold)
     writer = (
         spikes.writeStream.format("parquet")

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleetpulse.streaming import control
+
 
 OBSERVATION_SCHEMA = "timestamp timestamp, trip_id string, x double, y double, delay int"
 SPIKE_SCHEMA = "trip_id string, trip_msg_order int, x double, y double, delay_delta bigint"
@@ -32,9 +34,8 @@ TRIP_STATE_SCHEMA = (
     "final long, has_last boolean, last_delay int, "
     "buf_t array<long>, buf_d array<int>, buf_x array<double>, buf_y array<double>"
 )
-CLOSING_TIME = "2200-01-01 00:00:00"
 # Trip key of control records; the state function keeps no state for it.
-CONTROL_TRIP = "\u0000control"
+CONTROL_TRIP = control.CONTROL_KEY
 
 
 def trip_spikes(threshold: int):
@@ -102,8 +103,7 @@ def observation_stream(spark: SparkSession, messages: DataFrame, control_path: s
     from fleetpulse.operators.observations import observations
 
     obs = observations(messages).where(F.col("timestamp").isNotNull())
-    control = spark.readStream.schema(OBSERVATION_SCHEMA).parquet(control_path)
-    return obs.unionByName(control)
+    return control.with_control(spark, obs, control_path, OBSERVATION_SCHEMA)
 
 
 def spike_stream(observations_stream: DataFrame, lateness: str, threshold: int = -62) -> DataFrame:
@@ -130,26 +130,9 @@ def spike_stream(observations_stream: DataFrame, lateness: str, threshold: int =
 
 def close_stream(spark: SparkSession, control_path: str) -> None:
     """Mark a bounded input as complete: one control record far in the future."""
-    spark.createDataFrame([], OBSERVATION_SCHEMA).union(
-        spark.range(1).select(
-            F.to_timestamp(F.lit(CLOSING_TIME)).alias("timestamp"),
-            F.lit(CONTROL_TRIP).alias("trip_id"),
-            F.lit(None).cast("double").alias("x"),
-            F.lit(None).cast("double").alias("y"),
-            F.lit(None).cast("int").alias("delay"),
-        )
-    ).write.mode("append").parquet(control_path)
+    control.close(spark, control_path, OBSERVATION_SCHEMA, "timestamp", "trip_id")
 
 
 def ensure_control(spark: SparkSession, control_path: str) -> None:
     """Create the (empty) control folder so the control stream can start."""
-    spark.createDataFrame([], OBSERVATION_SCHEMA).write.mode("append").parquet(control_path)
-
-
-__all__ = [
-    "close_stream",
-    "ensure_control",
-    "observation_stream",
-    "spike_stream",
-    "trip_spikes",
-]
+    control.ensure(spark, control_path, OBSERVATION_SCHEMA)
