@@ -54,3 +54,24 @@ def test_spike_stream_across_batches_and_restart_equals_batch(spark, data_root):
 def test_streamed_result_matches_duckdb(spark, data_root, job, sql):
     tables_dir = f"{data_root}/odd"
     assert_same_rows(job(spark, tables_dir), duck_for(tables_dir), sql)
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, data_root):
+    trams = spark.read.parquet(f"{data_root}/sf0.001/trams.parquet")
+    obs_all = observations(trams)
+    root = run_folder(spark, "test_late_rows")
+    inbox = f"{root}/inbox"
+    ts = obs_all.select("timestamp").where("timestamp is not null")
+    cutoff = ts.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    sent = F.expr("try_cast(properties.last_position.origin_timestamp as timestamp)")
+    recent = trams.where(sent >= F.lit(cutoff))
+    early = trams.where(sent < F.lit(cutoff))
+    recent.write.parquet(f"{inbox}/recent")
+    monitor.replay_spikes(spark, f"{inbox}/*", root, lateness="1 hour", close=False)
+    # These messages were sent long before the watermark of the first run.
+    early.write.parquet(f"{inbox}/early")
+    streamed = monitor.replay_spikes(spark, f"{inbox}/*", root, lateness="1 hour", close=True)
+
+    kept = observations(recent).where(F.col("timestamp").isNotNull())
+    batch = sp.spikes(sp.delay_changes(kept)).select("trip_id", "trip_msg_order", "x", "y", "delay_delta")
+    assert normalised_rows(streamed.collect()) == normalised_rows(batch.collect())
