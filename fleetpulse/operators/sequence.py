@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 TRIP_ORDER = ("timestamp", "delay", "x", "y")
 
 # Largest group that one task numbers on its own; larger groups are split.
+# A session can override it with this setting, e.g. to match executor memory.
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS_SETTING = "fleetpulse.sequence.maxGroupRows"
 
 
 def _asc(names: Sequence[str]) -> list[Column]:
@@ -55,7 +57,7 @@ def sequence(
     order: Sequence[str] = TRIP_ORDER,
     carry: Sequence[str] = ("delay",),
     number_name: str = "trip_msg_order",
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``number_name`` (int, from 1) and ``prev_<c>`` for each ``carry`` column.
 
@@ -66,6 +68,8 @@ def sequence(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     columns = df.columns
+    if max_group_rows is None:
+        max_group_rows = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     if not keys:
         return _sequence_split(df, keys, order, carry, number_name, columns)
 
@@ -145,7 +149,7 @@ def consecutive_pairs(
     obs: DataFrame,
     keys: Sequence[str] = ("trip_id",),
     carry: Sequence[str] = ("delay",),
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
     trip_column: str = "trip_id",
 ) -> DataFrame:
     """Every row that has a predecessor in its trip, with the predecessor's values.

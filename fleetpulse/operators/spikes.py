@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.sequence import DEFAULT_MAX_GROUP_ROWS, consecutive_pairs, delay_delta
+from fleetpulse.operators.sequence import consecutive_pairs, delay_delta
 
 DEFAULT_THRESHOLD = -62
 DEFAULT_TOP_K = 25
@@ -32,7 +32,7 @@ def delay_changes(
     keys: Sequence[str] = ("trip_id",),
     carry: Sequence[str] = ("delay",),
     extra: Sequence[str] = (),
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """One row per consecutive pair: keys, ``trip_msg_order``, x, y, ``delay_delta``.
 
@@ -100,7 +100,7 @@ def recovery_hotspots(
     threshold: int | float | DataFrame = DEFAULT_THRESHOLD,
     k: int = DEFAULT_TOP_K,
     keys: Sequence[str] = ("trip_id",),
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """``count, min_delta, x, y`` of the ``k`` locations with the most spikes."""
     changes = delay_changes(obs, keys, max_group_rows=max_group_rows)

@@ -14,7 +14,7 @@ from fleetpulse.operators import histogram as hist
 from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import OBSERVATION_COLUMNS, observations
 from fleetpulse.operators.quantiles import DEFAULT_QUANTILES, quantile_table, trimmed_threshold
-from fleetpulse.operators.sequence import DEFAULT_MAX_GROUP_ROWS, sequence, TRIP_ORDER
+from fleetpulse.operators.sequence import TRIP_ORDER, sequence
 from fleetpulse.plans.workspace import run_folder
 from fleetpulse.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def delay_threshold(spark: SparkSession, tables_dir: str, trim: float = 0.01, q:
     return trimmed_threshold(negative_delays(spark, tables_dir), "delay", trim, q)
 
 
-def tram_changes(spark: SparkSession, tables_dir: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def tram_changes(spark: SparkSession, tables_dir: str, max_group_rows: int | None = None) -> DataFrame:
     return sp.delay_changes(tram_observation_frame(spark, tables_dir), max_group_rows=max_group_rows)
 
 
@@ -160,7 +160,7 @@ def threshold_sweep(
     )
 
 
-def number_observations(obs: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def number_observations(obs: DataFrame, max_group_rows: int | None = None) -> DataFrame:
     """The trip time series: every observation numbered within its trip (NULL trip is one group)."""
     numbered = sequence(obs, ("trip_id",), TRIP_ORDER, (), "trip_msg_order", max_group_rows)
     return numbered.select("trip_msg_order", *OBSERVATION_COLUMNS)

@@ -132,3 +132,19 @@ def test_pairs_equal_brute_force(spark, rows):
             key=repr,
         )
         assert got == want
+
+
+def test_session_setting_forces_the_split_path(spark, data_root):
+    from fleetpulse.operators.observations import observations
+    from fleetpulse.operators.sequence import MAX_GROUP_ROWS_SETTING
+
+    obs = observations(spark.read.parquet(f"{data_root}/sf0.001/trams.parquet"))
+    plain = sp.delay_changes(obs).collect()
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, "5")
+    try:
+        split_plan = sp.delay_changes(obs)
+        assert "rangepartitioning" in split_plan._jdf.queryExecution().executedPlan().toString().lower()
+        split = split_plan.collect()
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+    assert normalised_rows(plain) == normalised_rows(split)
