@@ -9,16 +9,19 @@ sort and buffer all of it.
 
 ``sequence`` therefore splits the work:
 
-* A cheap partial aggregate counts rows per group. Groups larger than
-  ``max_group_rows`` are *hot*; there can be at most ``rows / max_group_rows``
-  of them, so their keys are broadcast with a proven size bound.
-* Ordinary groups take one shuffle: a window partitioned by the group key.
-* Hot groups are range-partitioned on (key, order, row tag). Spark's range
-  partitioner samples the keys, so a hot group spreads over many partitions
-  and every partition holds a contiguous slice of the global order. Each slice
-  is numbered locally; then a fix-up table with one row per (partition, group)
-  slice carries the row offset and the last values of the preceding slice.
-  That table has at most ``partitions + hot groups`` rows and is broadcast.
+* A cheap partial aggregate counts rows per group, and one small job reads
+  how many groups exceed ``max_group_rows`` (*hot* groups) and how many rows
+  they hold. Without hot groups the plan is the plain window: one shuffle.
+* Otherwise ordinary groups still take the window; hot keys (at most
+  ``rows / max_group_rows`` of them, so broadcast with a proven size bound)
+  route their rows to a split path.
+* Hot rows are range-partitioned on (key, order, row tag) into
+  ``hot rows / max_group_rows`` partitions. Spark's range partitioner samples
+  the keys, so a hot group spreads over many partitions and every partition
+  holds a contiguous slice of the global order. Each slice is numbered
+  locally; then a fix-up table with one row per (partition, group) slice
+  carries the row offset and the last values of the preceding slice. That
+  table has at most ``partitions + hot groups`` rows and is broadcast.
 
 Ordering is ascending with NULLs first on every order column. Rows that tie on
 all order columns are interchangeable for every result computed here.
@@ -71,28 +74,52 @@ def sequence(
     if max_group_rows is None:
         max_group_rows = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     if not keys:
-        return _sequence_split(df, keys, order, carry, number_name, columns)
+        total = df.count()
+        return _sequence_split(df, keys, order, carry, number_name, columns, _slices(total, max_group_rows))
 
     hot_marks = [f"_hot_key{i}" for i in range(len(keys))]
-    # At most rows / max_group_rows keys pass this filter: safe to broadcast.
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_group_rows"))
-        .where(F.col("_group_rows") > F.lit(max_group_rows))
-        .select(*[F.col(k).alias(m) for k, m in zip(keys, hot_marks)], F.lit(True).alias("_hot"))
-    )
-    tagged = _null_safe_join(df, F.broadcast(hot), list(zip(keys, hot_marks)), "left").drop(*hot_marks)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
+    hot = sizes.where(F.col("_group_rows") > F.lit(max_group_rows))
+    # One small job: how many hot groups, and how many rows they hold.
+    stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.sum("_group_rows").alias("rows")).first()
 
     w = Window.partitionBy(*keys).orderBy(*_asc(order))
-    ordinary = tagged.where(F.col("_hot").isNull()).select(
-        *columns,
-        F.row_number().over(w).cast("int").alias(number_name),
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+
+    def numbered(frame: DataFrame) -> DataFrame:
+        return frame.select(
+            *columns,
+            F.row_number().over(w).cast("int").alias(number_name),
+            *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        )
+
+    if stats["groups"] == 0:
+        return numbered(df)
+
+    # At most rows / max_group_rows keys are hot: safe to broadcast.
+    marks = hot.select(*[F.col(k).alias(m) for k, m in zip(keys, hot_marks)], F.lit(True).alias("_hot"))
+    tagged = _null_safe_join(df, F.broadcast(marks), list(zip(keys, hot_marks)), "left").drop(*hot_marks)
+    ordinary = numbered(tagged.where(F.col("_hot").isNull()))
+    split = _sequence_split(
+        tagged.where(F.col("_hot")).drop("_hot"),
+        keys,
+        order,
+        carry,
+        number_name,
+        columns,
+        _slices(stats["rows"], max_group_rows),
     )
-    split = _sequence_split(tagged.where(F.col("_hot")).drop("_hot"), keys, order, carry, number_name, columns)
     return ordinary.unionByName(split)
 
 
+# Upper bound on range partitions; a tiny limit then gives larger slices.
+MAX_SLICES = 200_000
+
+
+def _slices(rows: int, max_group_rows: int) -> int:
+    """Range partitions needed so that a slice holds about ``max_group_rows`` rows."""
+    return min(MAX_SLICES, max(1, -(-int(rows) // max(1, max_group_rows))))
+
+
 def _sequence_split(
     df: DataFrame,
     keys: list[str],
@@ -100,11 +127,12 @@ def _sequence_split(
     carry: list[str],
     number_name: str,
     columns: list[str],
+    slices: int,
 ) -> DataFrame:
     """Number groups that may be too large for one task (see module notes)."""
     tagged = df.withColumn("_row_tag", F.monotonically_increasing_id())
     sort_cols = [*_asc(keys), *_asc(order), F.col("_row_tag").asc()]
-    ranged = tagged.repartitionByRange(*sort_cols).withColumn("_slice", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(slices, *sort_cols).withColumn("_slice", F.spark_partition_id())
 
     wl = Window.partitionBy("_slice", *keys).orderBy(*_asc(order), F.col("_row_tag").asc())
     local = ranged.select(
