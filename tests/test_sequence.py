@@ -148,3 +148,32 @@ def test_session_setting_forces_the_split_path(spark, data_root):
     finally:
         spark.conf.unset(MAX_GROUP_ROWS_SETTING)
     assert normalised_rows(plain) == normalised_rows(split)
+
+
+def test_hot_trip_with_copies_is_split_and_exact(spark):
+    from fleetpulse.operators.sequence import _slices
+
+    n = 120_000
+    ids = spark.range(n, numPartitions=8)
+    hot = F.col("id") % 3 == 0
+    copies = hot & (F.col("id") % 9 == 0)  # a long run of identical messages inside the hot trip
+    obs = ids.select(
+        F.when(copies, F.lit("2026-03-10 08:00:00").cast("timestamp"))
+        .otherwise(F.timestamp_seconds(F.lit(1773100000) + (F.col("id") * 7919) % 86400))
+        .alias("timestamp"),
+        F.when(hot, F.lit("hot")).otherwise(F.concat(F.lit("t"), (F.col("id") % 997).cast("string"))).alias("trip_id"),
+        F.when(copies, F.lit(14.4)).otherwise(F.round((F.col("id") * 13 % 1000) / 10000 + 14.4, 4)).alias("x"),
+        F.when(copies, F.lit(50.1)).otherwise(F.round((F.col("id") * 17 % 1000) / 10000 + 50.0, 4)).alias("y"),
+        F.when(copies, F.lit(30)).otherwise(((F.col("id") * 31) % 600 - 300).cast("int")).alias("delay"),
+    ).cache()
+    limit = 4_000
+    assert _slices(n // 3, limit) == 10
+    split = sequence(obs, ("trip_id",), TRIP_ORDER, ("delay",), max_group_rows=limit)
+    plain = sequence(obs, ("trip_id",), TRIP_ORDER, ("delay",), max_group_rows=n)
+    assert "rangepartitioning" in split._jdf.queryExecution().executedPlan().toString().lower()
+    cols = ["trip_id", "trip_msg_order", "timestamp", "delay", "prev_delay"]
+    got = split.select(*cols).exceptAll(plain.select(*cols)).count()
+    assert got == 0 and split.count() == n
+    numbers = split.where("trip_id = 'hot'").agg(F.min("trip_msg_order"), F.max("trip_msg_order"), F.countDistinct("trip_msg_order")).first()
+    assert tuple(numbers) == (1, n // 3, n // 3)
+    obs.unpersist()
