@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.plans.workspace import shared_root
+from fleetpulse.workspace import shared_root
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ sort and buffer all of it.
   holds a contiguous slice of the global order. Each slice is numbered
   locally; then a fix-up table with one row per (partition, group) slice
   carries the row offset and the last values of the preceding slice. That
-  table has at most ``partitions + hot groups`` rows and is broadcast.
+  table has at most ``partitions + hot groups`` rows and is broadcast. The
+  numbered slices are checkpointed, so both reads of them agree even when
+  the input's row order is not stable across recomputation.
 
 Ordering is ascending with NULLs first on every order column. Rows that tie on
 all order columns are interchangeable for every result computed here.
@@ -34,6 +36,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.workspace import shared_root
+
 TRIP_ORDER = ("timestamp", "delay", "x", "y")
 
 # Largest group that one task numbers on its own; larger groups are split.
@@ -135,12 +139,16 @@ def _sequence_split(
     ranged = tagged.repartitionByRange(slices, *sort_cols).withColumn("_slice", F.spark_partition_id())
 
     wl = Window.partitionBy("_slice", *keys).orderBy(*_asc(order), F.col("_row_tag").asc())
+    # The slices are read twice below (for the fix-up table and for the rows).
+    # Row tags and slice ids are only stable within one computation, so the
+    # numbered slices are checkpointed once to the shared checkpoint folder.
+    shared_root(df.sparkSession)
     local = ranged.select(
         *columns,
         "_slice",
         F.row_number().over(wl).alias("_local_n"),
         *[F.lag(c).over(wl).alias(f"_local_prev_{c}") for c in carry],
-    )
+    ).checkpoint(eager=True)
 
     # One row per (slice, group): at most partitions + groups rows, where the
     # groups here are hot keys only (or the single whole-frame group).

@@ -18,7 +18,7 @@ from fleetpulse.operators.observations import OBSERVATION_COLUMNS, merge_fleets
 from fleetpulse.operators.quantiles import trimmed_threshold
 from fleetpulse.operators.sequence import sequence
 from fleetpulse.operators.summaries import delay_stats, normalised_label
-from fleetpulse.plans.workspace import run_folder
+from fleetpulse.workspace import run_folder
 from fleetpulse.sources.tables import read_fleets
 
 

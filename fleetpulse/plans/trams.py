@@ -15,7 +15,7 @@ from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import OBSERVATION_COLUMNS, observations
 from fleetpulse.operators.quantiles import DEFAULT_QUANTILES, quantile_table, trimmed_threshold
 from fleetpulse.operators.sequence import TRIP_ORDER, sequence
-from fleetpulse.plans.workspace import run_folder
+from fleetpulse.workspace import run_folder
 from fleetpulse.sources.tables import read_table
 
 

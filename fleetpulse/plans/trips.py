@@ -16,7 +16,7 @@ from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import observations
 from fleetpulse.operators.sequence import TRIP_ORDER, consecutive_pairs, sequence
 from fleetpulse.plans import trams
-from fleetpulse.plans.workspace import run_folder
+from fleetpulse.workspace import run_folder
 from fleetpulse.sources.tables import read_table
 
 

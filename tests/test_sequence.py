@@ -143,7 +143,7 @@ def test_session_setting_forces_the_split_path(spark, data_root):
     spark.conf.set(MAX_GROUP_ROWS_SETTING, "5")
     try:
         split_plan = sp.delay_changes(obs)
-        assert "rangepartitioning" in split_plan._jdf.queryExecution().executedPlan().toString().lower()
+        assert "_slice" in split_plan._jdf.queryExecution().executedPlan().toString()
         split = split_plan.collect()
     finally:
         spark.conf.unset(MAX_GROUP_ROWS_SETTING)
@@ -170,7 +170,7 @@ def test_hot_trip_with_copies_is_split_and_exact(spark):
     assert _slices(n // 3, limit) == 10
     split = sequence(obs, ("trip_id",), TRIP_ORDER, ("delay",), max_group_rows=limit)
     plain = sequence(obs, ("trip_id",), TRIP_ORDER, ("delay",), max_group_rows=n)
-    assert "rangepartitioning" in split._jdf.queryExecution().executedPlan().toString().lower()
+    assert "_slice" in split._jdf.queryExecution().executedPlan().toString()
     cols = ["trip_id", "trip_msg_order", "timestamp", "delay", "prev_delay"]
     got = split.select(*cols).exceptAll(plain.select(*cols)).count()
     assert got == 0 and split.count() == n

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import observations
 from fleetpulse.plans import feed, streams, streams_sql, trams_sql
-from fleetpulse.plans.workspace import run_folder
+from fleetpulse.workspace import run_folder
 from fleetpulse.streaming import monitor
 from tests.conftest import assert_same_rows, duck_for, normalised_rows
 
