@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.workspace import shared_root
+
 
 def misra_gries_summary(k: int):
     """Per-partition summarizer for ``mapInPandas`` over a ``key string`` column."""
@@ -46,7 +48,10 @@ def heavy_hitters(keys: DataFrame, error: float) -> DataFrame:
     """
     k = math.ceil(1.0 / error)
     partial = keys.mapInPandas(misra_gries_summary(k), "key string, n long")
-    merged = partial.groupBy("key").agg(F.sum("n").alias("n"))
+    # Summaries depend on row order, and the merged one is read twice (for the
+    # cut and for the estimates): checkpoint it (at most tasks x k rows).
+    shared_root(keys.sparkSession)
+    merged = partial.groupBy("key").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     # The (k+1)-th largest merged counter, 0 when there are at most k keys.
     cut = (
         merged.orderBy(F.col("n").desc()).limit(k + 1)
