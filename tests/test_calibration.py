@@ -63,3 +63,13 @@ def test_rank_quantile_equals_percentile(spark):
         assert got.keys() == want.keys()
         for g in want:
             assert abs(got[g] - want[g]) < 1e-9
+
+
+def test_histogram_counts_sum_to_values(spark, data_root):
+    from fleetpulse.plans import trams
+
+    for folder in ("odd", "sf0.001"):
+        tables_dir = f"{data_root}/{folder}"
+        hist = trams.delta_histogram(spark, tables_dir).collect()
+        values = trams.delay_changes(spark, tables_dir).where("delay_delta is not null").count()
+        assert len(hist) == 100 and sum(r["count"] for r in hist) == values

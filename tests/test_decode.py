@@ -134,3 +134,15 @@ def test_quarantine_and_quality(spark):
     assert (report["buses"].undecodable, report["buses"].no_trip) == (1, 1)
     health = {r.offset: r.lag_s for r in fd.record_health(records).where("topic = 'trams'").collect()}
     assert health[1] == 240.0
+
+
+def test_full_message_decodes_every_leaf(spark):
+    from fleetpulse.functions.schema import flat_leaves, flat_name
+
+    records = spark.createDataFrame([(json.dumps(FULL, ensure_ascii=False).encode("utf-8"),)], "value binary")
+    flat = fd.with_message(records).select(*flat_leaves("message")).first().asDict()
+    assert len(flat) == 40 and all(v is not None for v in flat.values())
+    assert flat[flat_name("properties.trip.gtfs.trip_headsign")] == "Náměstí"
+    assert flat[flat_name("geometry.coordinates")] == ["14.41", "50.09"]
+    assert flat[flat_name("properties.last_position.delay.actual")] == 50
+    assert flat[flat_name("properties.trip.air_conditioned")] is False

@@ -177,3 +177,24 @@ def test_hot_trip_with_copies_is_split_and_exact(spark):
     numbers = split.where("trip_id = 'hot'").agg(F.min("trip_msg_order"), F.max("trip_msg_order"), F.countDistinct("trip_msg_order")).first()
     assert tuple(numbers) == (1, n // 3, n // 3)
     obs.unpersist()
+
+
+def test_join_form_equals_lag_form(spark, data_root):
+    from fleetpulse.operators.observations import observations
+    from fleetpulse.plans.trams import number_observations, pairs_from_series
+
+    obs = observations(spark.read.parquet(f"{data_root}/odd/trams.parquet"))
+    lag_form = sp.delay_changes(obs).select("trip_id", "trip_msg_order", "x", "y", "delay_delta")
+    join_form = pairs_from_series(number_observations(obs))
+    assert normalised_rows(lag_form.collect()) == normalised_rows(join_form.collect())
+
+
+def test_input_order_is_irrelevant(spark, data_root):
+    from fleetpulse.operators.observations import observations
+
+    obs = observations(spark.read.parquet(f"{data_root}/odd/trams.parquet"))
+    shuffled = obs.repartition(13, F.xxhash64("x", "delay")).sortWithinPartitions(F.col("delay").desc())
+    a = sp.recovery_hotspots(obs).collect()
+    b = sp.recovery_hotspots(shuffled).collect()
+    assert normalised_rows(a) == normalised_rows(b)
+    assert [tuple(r)[:2] for r in a] == [tuple(r)[:2] for r in b]
