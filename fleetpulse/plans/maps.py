@@ -43,7 +43,8 @@ def hotspot_nearest_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("rank")
         .agg(F.min(F.struct(dist.alias("d"), F.col("stop_id"), F.col("stop_name"))).alias("_n"))
     )
-    return hot.join(nearest, "rank", "left").select(
+    # At most k rows per side.
+    return hot.join(F.broadcast(nearest), "rank", "left").select(
         "rank",
         "x",
         "y",
@@ -68,7 +69,8 @@ def hotspot_nearest_major_road(spark: SparkSession, tables_dir: str) -> DataFram
         .groupBy("rank")
         .agg(F.min(F.struct(dist.alias("d"), F.col("way_id"), F.col("highway"))).alias("_n"))
     )
-    return hot.join(nearest, "rank", "left").select(
+    # At most k rows per side.
+    return hot.join(F.broadcast(nearest), "rank", "left").select(
         "rank",
         "x",
         "y",

@@ -152,7 +152,8 @@ def threshold_sweep(
         .groupBy("threshold")
         .agg(F.sum("n").alias("spikes"), F.count(F.lit(1)).alias("locations"), F.max("n").alias("top_count"))
     )
-    return grid.join(per_t, "threshold", "left").select(
+    # One row per threshold: broadcast.
+    return grid.join(F.broadcast(per_t), "threshold", "left").select(
         "threshold",
         F.coalesce("spikes", F.lit(0)).cast("long").alias("spikes"),
         F.coalesce("locations", F.lit(0)).cast("long").alias("locations"),
