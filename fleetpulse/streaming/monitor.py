@@ -33,9 +33,16 @@ def start_spike_table(
     lateness: str = DEFAULT_LATENESS,
     threshold: int = sp.DEFAULT_THRESHOLD,
     once: bool = True,
+    retention_ms: int | None = None,
 ) -> StreamingQuery:
-    """Append spikes of ``messages`` to ``<root>/spikes``; state in ``<root>/checkpoints/spikes``."""
-    spikes = ss.spike_stream(ss.observation_stream(spark, messages, f"{root}/control"), lateness, threshold)
+    """Append spikes of ``messages`` to ``<root>/spikes``; state in ``<root>/checkpoints/spikes``.
+
+    ``retention_ms`` bounds how long an idle trip's state is kept (see
+    :func:`fleetpulse.streaming.spikes.trip_spikes`); by default it is kept.
+    """
+    spikes = ss.spike_stream(
+        ss.observation_stream(spark, messages, f"{root}/control"), lateness, threshold, retention_ms
+    )
     writer = (
         spikes.writeStream.format("parquet")
         .queryName(f"spikes_{root.rsplit('/', 1)[-1]}")

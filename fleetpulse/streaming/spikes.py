@@ -31,17 +31,21 @@ from fleetpulse.streaming import control
 OBSERVATION_SCHEMA = "timestamp timestamp, trip_id string, x double, y double, delay int"
 SPIKE_SCHEMA = "trip_id string, trip_msg_order int, x double, y double, delay_delta bigint"
 TRIP_STATE_SCHEMA = (
-    "final long, has_last boolean, last_delay int, "
+    "final long, has_last boolean, last_delay int, last_t long, "
     "buf_t array<long>, buf_d array<int>, buf_x array<double>, buf_y array<double>"
 )
 # Trip key of control records; the state function keeps no state for it.
 CONTROL_TRIP = control.CONTROL_KEY
 
 
-def trip_spikes(threshold: int):
+def trip_spikes(threshold: int, retention_ms: int | None = None):
     """The per-trip state function for ``applyInPandasWithState``.
 
-    Its helpers are defined inside it so that it ships to executors whole.
+    With ``retention_ms``, a trip whose buffer is empty and whose last final
+    message is older than the watermark by more than that drops its state; if
+    the trip id reappears later, it starts a new numbering. Without it, state
+    is kept for every trip seen. Helpers are defined inside the function so
+    that it ships to executors whole.
     """
 
     control_trip = CONTROL_TRIP
@@ -65,10 +69,10 @@ def trip_spikes(threshold: int):
                 pass
             return
         if state.exists:
-            final, has_last, last_delay, bt, bd, bx, by = state.get
+            final, has_last, last_delay, last_t, bt, bd, bx, by = state.get
             buffer = list(zip(bt, bd, bx, by))
         else:
-            final, has_last, last_delay, buffer = 0, False, None, []
+            final, has_last, last_delay, last_t, buffer = 0, False, None, None, []
         if not state.hasTimedOut:
             for pdf in batches:
                 for t, d, dn, x, xn, y, yn in zip(
@@ -82,16 +86,20 @@ def trip_spikes(threshold: int):
         ready = [r for r in buffer if r[0] < watermark_ms * 1000]
         waiting = [r for r in buffer if r[0] >= watermark_ms * 1000]
         out = []
-        for _, d, x, y in ready:
+        for t, d, x, y in ready:
             final += 1
             if has_last and d is not None and last_delay is not None and d - last_delay < threshold:
                 out.append((trip_id, final, x, y, d - last_delay))
-            has_last, last_delay = True, d
+            has_last, last_delay, last_t = True, d, t
         if waiting:
-            state.update((final, has_last, last_delay, *[list(c) for c in zip(*waiting)]))
+            state.update((final, has_last, last_delay, last_t, *[list(c) for c in zip(*waiting)]))
             state.setTimeoutTimestamp(max(waiting[0][0] // 1000, watermark_ms + 1))
+        elif retention_ms is not None and last_t is not None and last_t // 1000 + retention_ms < watermark_ms:
+            state.remove()
         else:
-            state.update((final, has_last, last_delay, [], [], [], []))
+            state.update((final, has_last, last_delay, last_t, [], [], [], []))
+            if retention_ms is not None and last_t is not None:
+                state.setTimeoutTimestamp(max(last_t // 1000 + retention_ms, watermark_ms + 1))
         if out:
             yield pd.DataFrame(out, columns=["trip_id", "trip_msg_order", "x", "y", "delay_delta"])
 
@@ -106,7 +114,9 @@ def observation_stream(spark: SparkSession, messages: DataFrame, control_path: s
     return control.with_control(spark, obs, control_path, OBSERVATION_SCHEMA)
 
 
-def spike_stream(observations_stream: DataFrame, lateness: str, threshold: int = -62) -> DataFrame:
+def spike_stream(
+    observations_stream: DataFrame, lateness: str, threshold: int = -62, retention_ms: int | None = None
+) -> DataFrame:
     """Spikes of trips, emitted once their messages are final (see module notes)."""
     prepared = (
         observations_stream.withWatermark("timestamp", lateness)
@@ -124,7 +134,7 @@ def spike_stream(observations_stream: DataFrame, lateness: str, threshold: int =
         )
     )
     return prepared.groupBy("trip_id").applyInPandasWithState(
-        trip_spikes(threshold), SPIKE_SCHEMA, TRIP_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        trip_spikes(threshold, retention_ms), SPIKE_SCHEMA, TRIP_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

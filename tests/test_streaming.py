@@ -75,3 +75,18 @@ def test_rows_behind_the_watermark_are_dropped(spark, data_root):
     kept = observations(recent).where(F.col("timestamp").isNotNull())
     batch = sp.spikes(sp.delay_changes(kept)).select("trip_id", "trip_msg_order", "x", "y", "delay_delta")
     assert normalised_rows(streamed.collect()) == normalised_rows(batch.collect())
+
+
+def test_state_retention_drops_idle_trips(spark, data_root):
+    from fleetpulse.streaming import spikes as ss
+
+    root = run_folder(spark, "test_retention")
+    ss.close_stream(spark, f"{root}/control")
+    messages = monitor.message_stream(spark, f"{data_root}/sf0.001/trams.parque[t]")
+    query = monitor.start_spike_table(spark, messages, root, lateness="1 hour", retention_ms=3_600_000)
+    query.awaitTermination()
+    state = spark.read.format("statestore").load(f"{root}/checkpoints/spikes")
+    # Every trip flushed long before the closing watermark, so no state remains.
+    assert state.count() == 0
+    kept = monitor.replay_spikes(spark, f"{data_root}/sf0.001/trams.parque[t]", run_folder(spark, "test_no_retention"))
+    assert spark.read.parquet(f"{root}/spikes").count() == kept.count()
