@@ -150,3 +150,12 @@ FROM seq WHERE n > 1 AND CAST(delay AS BIGINT) - CAST(prev_delay AS BIGINT) < -6
 GROUP BY from_stop, to_stop
 ORDER BY spikes DESC, min_delta ASC NULLS FIRST, from_stop ASC NULLS FIRST, to_stop ASC NULLS FIRST LIMIT 25
 """
+
+
+def _flat_select() -> str:
+    from fleetpulse.functions.schema import flat_name, leaf_paths
+
+    return ", ".join(f"{path} AS {flat_name(path)}" for path in leaf_paths())
+
+
+DISTINCT_FLEET_MESSAGES_SQL = f"SELECT DISTINCT {_flat_select()} FROM trams"
