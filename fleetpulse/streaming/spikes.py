@@ -17,9 +17,9 @@ carries a reserved trip key that the state function ignores.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,10 @@ OBSERVATION_SCHEMA = "timestamp timestamp, trip_id string, x double, y double, d
 SPIKE_SCHEMA = "trip_id string, trip_msg_order int, x double, y double, delay_delta bigint"
 TRIP_STATE_SCHEMA = (
     "final long, has_last boolean, last_delay int, last_t long, "
-    "buf_t array<long>, buf_d array<int>, buf_x array<double>, buf_y array<double>"
+    "buf_t array<long>, buf_d array<int>, buf_dn array<boolean>, "
+    "buf_x array<double>, buf_xn array<boolean>, buf_y array<double>, buf_yn array<boolean>"
 )
+_BUFFER = ("t", "delay", "delay_null", "x", "x_null", "y", "y_null")
 # Trip key of control records; the state function keeps no state for it.
 CONTROL_TRIP = control.CONTROL_KEY
 
@@ -41,26 +43,30 @@ CONTROL_TRIP = control.CONTROL_KEY
 def trip_spikes(threshold: int, retention_ms: int | None = None):
     """The per-trip state function for ``applyInPandasWithState``.
 
-    With ``retention_ms``, a trip whose buffer is empty and whose last final
+    Buffers are kept as columns (values plus NULL flags) and processed with
+    numpy: one sort, one vectorised difference per call. With
+    ``retention_ms``, a trip whose buffer is empty and whose last final
     message is older than the watermark by more than that drops its state; if
     the trip id reappears later, it starts a new numbering. Without it, state
-    is kept for every trip seen. Helpers are defined inside the function so
-    that it ships to executors whole.
+    is kept for every trip seen. Helpers live inside the function so that it
+    ships to executors whole.
     """
-
     control_trip = CONTROL_TRIP
-
-    def double_key(v):
-        # Ascending with NULL first and NaN after every number, as Spark sorts.
-        if v is None:
-            return (0, 0.0)
-        if math.isnan(v):
-            return (2, 0.0)
-        return (1, v)
-
-    def row_key(row):
-        t, d, x, y = row
-        return (t, d is not None, d if d is not None else 0, double_key(x), double_key(y))
+    columns = _BUFFER
+
+    def spark_order(buf: pd.DataFrame) -> np.ndarray:
+        # Ascending on (t, delay, x, y) with NULL first and NaN after every number.
+        def rank(values, nulls, floating):
+            v = values.to_numpy(dtype="float64")
+            n = nulls.to_numpy(dtype=bool)
+            nan = np.isnan(v) & ~n if floating else np.zeros(len(v), dtype=bool)
+            cls = np.where(n, 0, np.where(nan, 2, 1))
+            return cls, np.where(n | nan, 0.0, v)
+
+        dc, dv = rank(buf["delay"], buf["delay_null"], False)
+        xc, xv = rank(buf["x"], buf["x_null"], True)
+        yc, yv = rank(buf["y"], buf["y_null"], True)
+        return np.lexsort((yv, yc, xv, xc, dv, dc, buf["t"].to_numpy()))
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (trip_id,) = key
@@ -68,40 +74,61 @@ def trip_spikes(threshold: int, retention_ms: int | None = None):
             for _ in batches:
                 pass
             return
+        parts = []
         if state.exists:
-            final, has_last, last_delay, last_t, bt, bd, bx, by = state.get
-            buffer = list(zip(bt, bd, bx, by))
+            final, has_last, last_delay, last_t, *saved = state.get
+            if saved[0]:
+                parts.append(pd.DataFrame(dict(zip(columns, saved))))
         else:
-            final, has_last, last_delay, last_t, buffer = 0, False, None, None, []
+            final, has_last, last_delay, last_t = 0, False, None, None
         if not state.hasTimedOut:
-            for pdf in batches:
-                for t, d, dn, x, xn, y, yn in zip(
-                    pdf["t"], pdf["delay"], pdf["delay_null"], pdf["x"], pdf["x_null"], pdf["y"], pdf["y_null"]
-                ):
-                    buffer.append(
-                        (int(t), None if dn else int(d), None if xn else float(x), None if yn else float(y))
-                    )
+            parts.extend(pdf[list(columns)] for pdf in batches)
+        buf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({c: [] for c in columns})
+        buf = buf.iloc[spark_order(buf)] if len(buf) else buf
         watermark_ms = state.getCurrentWatermarkMs()
-        buffer.sort(key=row_key)
-        ready = [r for r in buffer if r[0] < watermark_ms * 1000]
-        waiting = [r for r in buffer if r[0] >= watermark_ms * 1000]
-        out = []
-        for t, d, x, y in ready:
-            final += 1
-            if has_last and d is not None and last_delay is not None and d - last_delay < threshold:
-                out.append((trip_id, final, x, y, d - last_delay))
-            has_last, last_delay, last_t = True, d, t
-        if waiting:
-            state.update((final, has_last, last_delay, last_t, *[list(c) for c in zip(*waiting)]))
-            state.setTimeoutTimestamp(max(waiting[0][0] // 1000, watermark_ms + 1))
+        is_ready = buf["t"].to_numpy(dtype="int64") < watermark_ms * 1000 if len(buf) else np.zeros(0, dtype=bool)
+        ready, waiting = buf[is_ready], buf[~is_ready]
+
+        out = None
+        if len(ready):
+            d = ready["delay"].to_numpy(dtype="int64")
+            dn = ready["delay_null"].to_numpy(dtype=bool)
+            prev = np.concatenate(([last_delay if last_delay is not None else 0], d[:-1]))
+            prev_null = np.concatenate(([(not has_last) or last_delay is None], dn[:-1]))
+            delta = d - prev
+            spike = ~dn & ~prev_null & (delta < threshold)
+            numbers = final + np.arange(1, len(ready) + 1)
+            if spike.any():
+                x = np.where(ready["x_null"].to_numpy(dtype=bool), np.nan, ready["x"].to_numpy(dtype="float64"))
+                y = np.where(ready["y_null"].to_numpy(dtype=bool), np.nan, ready["y"].to_numpy(dtype="float64"))
+                out = pd.DataFrame(
+                    {
+                        "trip_id": trip_id,
+                        "trip_msg_order": numbers[spike].astype("int32"),
+                        "x": pd.array(x[spike], dtype="Float64"),
+                        "y": pd.array(y[spike], dtype="Float64"),
+                        "delay_delta": delta[spike],
+                    }
+                )
+                # NULL coordinates stay NULL, NaN stays NaN.
+                out.loc[ready["x_null"].to_numpy(dtype=bool)[spike], "x"] = pd.NA
+                out.loc[ready["y_null"].to_numpy(dtype=bool)[spike], "y"] = pd.NA
+            final += len(ready)
+            has_last = True
+            last_delay = None if dn[-1] else int(d[-1])
+            last_t = int(ready["t"].iloc[-1])
+
+        if len(waiting):
+            state.update((final, has_last, last_delay, last_t, *[waiting[c].tolist() for c in columns]))
+            state.setTimeoutTimestamp(max(int(waiting["t"].iloc[0]) // 1000, watermark_ms + 1))
         elif retention_ms is not None and last_t is not None and last_t // 1000 + retention_ms < watermark_ms:
             state.remove()
         else:
-            state.update((final, has_last, last_delay, last_t, [], [], [], []))
+            state.update((final, has_last, last_delay, last_t, *[[] for _ in columns]))
             if retention_ms is not None and last_t is not None:
                 state.setTimeoutTimestamp(max(last_t // 1000 + retention_ms, watermark_ms + 1))
-        if out:
-            yield pd.DataFrame(out, columns=["trip_id", "trip_msg_order", "x", "y", "delay_delta"])
+        if out is not None:
+            yield out
 
     return step
 
