@@ -34,6 +34,7 @@ def start_spike_table(
     threshold: int = sp.DEFAULT_THRESHOLD,
     once: bool = True,
     retention_ms: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append spikes of ``messages`` to ``<root>/spikes``; state in ``<root>/checkpoints/spikes``.
 
@@ -51,10 +52,14 @@ def start_spike_table(
     )
     if once:
         writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     return writer.start(f"{root}/spikes")
 
 
-def start_ranking(spark: SparkSession, root: str, k: int = sp.DEFAULT_TOP_K, once: bool = True) -> StreamingQuery:
+def start_ranking(
+    spark: SparkSession, root: str, k: int = sp.DEFAULT_TOP_K, once: bool = True, every: str | None = None
+) -> StreamingQuery:
     """Rank the spike table continuously; the current top ``k`` is kept at ``<root>/ranking``."""
     spikes = spark.readStream.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
     locations = spikes.groupBy("x", "y").agg(
@@ -73,6 +78,8 @@ def start_ranking(spark: SparkSession, root: str, k: int = sp.DEFAULT_TOP_K, onc
     )
     if once:
         writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     return writer.start()
 
 
@@ -103,3 +110,70 @@ def replay_ranking(
     if not path_exists(spark, f"{root}/ranking"):
         return spark.createDataFrame([], "count bigint, min_delta bigint, x double, y double")
     return spark.read.parquet(f"{root}/ranking").select("count", "min_delta", "x", "y")
+
+
+def kafka_messages(spark: SparkSession, topic: str, kafka_options: dict[str, str]) -> DataFrame:
+    """Position messages decoded straight from a Kafka topic."""
+    from fleetpulse.sources.feed import landed_messages
+    from fleetpulse.sources.ingest import topic_stream
+
+    return landed_messages(topic_stream(spark, topic, kafka_options))
+
+
+def start_monitor(
+    spark: SparkSession,
+    messages: DataFrame,
+    root: str,
+    every: str = "1 minute",
+    lateness: str = "10 minutes",
+    threshold: int = sp.DEFAULT_THRESHOLD,
+    k: int = sp.DEFAULT_TOP_K,
+    retention_ms: int | None = 6 * 3_600_000,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run the monitor continuously: spikes every ``every``, ranking refreshed as often.
+
+    The ranking query starts once the spike table has its first batch. Both
+    queries resume from their checkpoints under ``root`` after a restart.
+    """
+    spikes = start_spike_table(
+        spark, messages, root, lateness, threshold, once=False, retention_ms=retention_ms, every=every
+    )
+    while not path_exists(spark, f"{root}/spikes/_spark_metadata"):
+        if spikes.exception() is not None:
+            raise spikes.exception()
+        spikes.awaitTermination(1)
+    return spikes, start_ranking(spark, root, k, once=False, every=every)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: run the hotspot monitor on landed files or on a Kafka topic."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="python -m fleetpulse.streaming.monitor", description=main.__doc__)
+    parser.add_argument("root", help="folder for the spike table, ranking and checkpoints (shared storage)")
+    parser.add_argument("--messages", help="folder of landed position messages (Parquet)")
+    parser.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers")
+    parser.add_argument("--kafka-option", action="append", default=[], help="extra Kafka option key=value")
+    parser.add_argument("--topic", default="trams")
+    parser.add_argument("--every", default="1 minute")
+    parser.add_argument("--lateness", default="10 minutes")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("fleetpulse-monitor").getOrCreate()
+    if args.kafka_bootstrap:
+        options = dict(kv.split("=", 1) for kv in args.kafka_option)
+        options["kafka.bootstrap.servers"] = args.kafka_bootstrap
+        messages = kafka_messages(spark, args.topic, options)
+    elif args.messages:
+        messages = message_stream(spark, args.messages)
+    else:
+        parser.error("give --messages or --kafka-bootstrap")
+    spikes, ranking = start_monitor(spark, messages, args.root, args.every, args.lateness)
+    spark.streams.awaitAnyTermination()
+    for q in (spikes, ranking):
+        if q.exception() is not None:
+            raise q.exception()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

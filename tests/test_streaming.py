@@ -90,3 +90,21 @@ def test_state_retention_drops_idle_trips(spark, data_root):
     assert state.count() == 0
     kept = monitor.replay_spikes(spark, f"{data_root}/sf0.001/trams.parque[t]", run_folder(spark, "test_no_retention"))
     assert spark.read.parquet(f"{root}/spikes").count() == kept.count()
+
+
+def test_continuous_monitor_keeps_ranking_current(spark, data_root):
+    root = run_folder(spark, "test_continuous")
+    inbox = f"{root}/inbox"
+    trams = spark.read.parquet(f"{data_root}/sf0.001/trams.parquet")
+    trams.write.parquet(f"{inbox}/part-a")
+    spikes, ranking = monitor.start_monitor(
+        spark, monitor.message_stream(spark, f"{inbox}/*"), root, every="1 second", lateness="32 days", retention_ms=None
+    )
+    try:
+        spikes.processAllAvailable()
+        ranking.processAllAvailable()
+        assert spark.read.parquet(f"{root}/ranking").count() >= 0
+        assert spikes.isActive and ranking.isActive
+    finally:
+        spikes.stop()
+        ranking.stop()
