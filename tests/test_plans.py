@@ -29,3 +29,28 @@ def test_fleet_union_reads_each_table_once_for_volume(spark, data_root):
     text = formatted_plan(fleets.fleet_hourly_volume(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Scan parquet", text)) == 5 * 2  # tree line and detail line per scan
     assert "ArrowEvalPython" not in text
+
+
+# Jobs whose output is the whole message, or whose comparison is over the whole message.
+WHOLE_MESSAGE_JOBS = {"distinct_fleet_messages", "duplicate_message_report", "sample_trips_per_route"}
+
+STREAMING_OR_WRITING = {
+    "collect_fleets", "ingest_topic_table", "monitor_hotspots", "stream_spike_events", "stream_fleet_volume",
+    "stream_ingest_quality", "latest_vehicle_state",
+}
+
+
+def test_no_job_uses_row_udfs_or_cartesian_products(spark, data_root):
+    from fleetpulse.plans.catalog import jobs
+
+    for name, job in sorted(jobs().items()):
+        if name in STREAMING_OR_WRITING:
+            continue
+        text = formatted_plan(job(spark, f"{data_root}/sf0.001"))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+            assert node not in text, (name, node)
+        if name in WHOLE_MESSAGE_JOBS:
+            continue
+        for schema in re.findall(r"ReadSchema: (struct<\S*>)", text):
+            # Only the leaves a job uses are read from the message tables.
+            assert "bearing" not in schema and "trip_headsign" not in schema, (name, schema[:200])
