@@ -108,3 +108,21 @@ def test_continuous_monitor_keeps_ranking_current(spark, data_root):
     finally:
         spikes.stop()
         ranking.stop()
+
+
+def test_landing_into_a_named_table(spark, data_root):
+    from fleetpulse.sources import ingest
+
+    root = run_folder(spark, "test_named_table")
+    source = ingest.single_file_glob(f"{data_root}/sf0.001/feed_records.parquet")
+    q = ingest.append_to_table(
+        ingest.record_file_stream(spark, source, "boats"),
+        f"{root}/tables/boats",
+        f"{root}/checkpoints/boats",
+        "boats_named_test",
+        table_name="landed_boats_test",
+    )
+    q.awaitTermination()
+    records = spark.read.parquet(f"{data_root}/sf0.001/feed_records.parquet").where("topic = 'boats'").count()
+    assert spark.table("landed_boats_test").count() == records
+    assert spark.table("landed_boats_test").columns == ["geometry", "properties", "type"]
