@@ -6,7 +6,7 @@ trip id holding a large share of the rows is numbered across many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.geo import haversine_m
@@ -304,3 +304,25 @@ def segment_recovery_hotspots(spark: SparkSession, tables_dir: str, k: int = sp.
         F.col("from_stop").asc_nulls_first(),
         F.col("to_stop").asc_nulls_first(),
     ).limit(k)
+
+
+def hotspot_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spikes per tram location and UTC week (weeks start on Monday), with the change from the week before.
+
+    One row per location and week with spikes: ``spikes``, ``previous_spikes``
+    (the location's count in the preceding calendar week, 0 if none) and
+    ``change``. New hotspots show a large positive change, fading ones appear
+    with their last week. The window per location spans its weeks only.
+    """
+    spiked = _spikes_with(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    day = utc_date(F.col("timestamp"))
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    weekly = spiked.groupBy("x", "y", week.alias("week_start")).agg(F.count(F.lit(1)).alias("spikes"))
+    w = Window.partitionBy("x", "y").orderBy("week_start")
+    prior_week = F.lag("week_start").over(w)
+    prior = F.when(F.date_add(prior_week, 7) == F.col("week_start"), F.lag("spikes").over(w)).otherwise(F.lit(0))
+    return weekly.select(
+        "x", "y", "week_start", "spikes",
+        prior.cast("long").alias("previous_spikes"),
+        (F.col("spikes") - prior).cast("long").alias("change"),
+    )

@@ -159,3 +159,13 @@ def _flat_select() -> str:
 
 
 DISTINCT_FLEET_MESSAGES_SQL = f"SELECT DISTINCT {_flat_select()} FROM trams"
+
+HOTSPOT_WEEK_OVER_WEEK_SQL = f"""
+WITH w AS (
+  SELECT x, y, CAST("timestamp" AS DATE) - CAST((dayofweek(CAST("timestamp" AS DATE)) + 6) % 7 AS INTEGER) AS week_start,
+         COUNT(*) AS spikes
+  FROM ({_SPIKES}) WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT a.x, a.y, a.week_start, a.spikes, COALESCE(b.spikes, 0) AS previous_spikes, a.spikes - COALESCE(b.spikes, 0) AS change
+FROM w a LEFT JOIN w b ON a.x IS NOT DISTINCT FROM b.x AND a.y IS NOT DISTINCT FROM b.y AND b.week_start = a.week_start - 7
+"""
