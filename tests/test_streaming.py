@@ -126,3 +126,21 @@ def test_landing_into_a_named_table(spark, data_root):
     records = spark.read.parquet(f"{data_root}/sf0.001/feed_records.parquet").where("topic = 'boats'").count()
     assert spark.table("landed_boats_test").count() == records
     assert spark.table("landed_boats_test").columns == ["geometry", "properties", "type"]
+
+
+def test_backlog_drains_in_bounded_batches(spark, data_root):
+    from fleetpulse.sources import ingest
+
+    root = run_folder(spark, "test_bounded_batches")
+    inbox = f"{root}/inbox"
+    records = spark.read.parquet(f"{data_root}/sf0.001/feed_records.parquet")
+    records.repartition(4).write.parquet(f"{inbox}/a")
+    q = ingest.append_to_table(
+        ingest.record_file_stream(spark, f"{inbox}/*", "trams", max_files_per_batch=1),
+        f"{root}/tables/trams",
+        f"{root}/checkpoints/trams",
+        "bounded_batches_test",
+    )
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
+    assert spark.read.parquet(f"{root}/tables/trams").count() == records.where("topic = 'trams'").count()
