@@ -198,3 +198,16 @@ def test_input_order_is_irrelevant(spark, data_root):
     b = sp.recovery_hotspots(shuffled).collect()
     assert normalised_rows(a) == normalised_rows(b)
     assert [tuple(r)[:2] for r in a] == [tuple(r)[:2] for r in b]
+
+
+def test_trip_series_with_every_group_split_matches_duckdb(spark, data_root):
+    from fleetpulse.operators.observations import observations
+    from fleetpulse.plans.trams import number_observations
+    from fleetpulse.plans.trams_sql import BUILD_TRIP_SERIES_SQL
+    from tests.conftest import assert_same_rows, duck_for
+
+    tables_dir = f"{data_root}/odd"
+    obs = observations(spark.read.parquet(f"{tables_dir}/trams.parquet"))
+    # Every trip, and the NULL trip group, exceeds this limit and takes the split path.
+    series = number_observations(obs, max_group_rows=3)
+    assert_same_rows(series, duck_for(tables_dir), BUILD_TRIP_SERIES_SQL)
