@@ -61,3 +61,45 @@ def map_layers(hotspots: DataFrame, roads: DataFrame) -> DataFrame:
         "y",
     )
     return road_rows.unionByName(hot_rows)
+
+
+def geojson_features(hotspots: DataFrame, roads: DataFrame) -> DataFrame:
+    """One GeoJSON ``Feature`` per road (LineString) and per ranked hotspot (Point), as text.
+
+    ``layer, feature_id, feature``: the text loads directly into web-map
+    dashboards. Vertices or hotspots without coordinates are left out of the
+    geometry (a hotspot at an unknown place has a NULL geometry).
+    """
+    road_geometry = F.struct(
+        F.lit("LineString").alias("type"),
+        F.transform(
+            F.filter("points", lambda p: p["x"].isNotNull() & p["y"].isNotNull()),
+            lambda p: F.array(p["x"], p["y"]),
+        ).alias("coordinates"),
+    )
+    road_rows = roads.select(
+        F.lit("road").alias("layer"),
+        F.col("way_id").cast("long").alias("feature_id"),
+        F.to_json(
+            F.struct(
+                F.lit("Feature").alias("type"),
+                road_geometry.alias("geometry"),
+                F.struct(F.col("way_id"), F.col("highway")).alias("properties"),
+            )
+        ).alias("feature"),
+    )
+    located = F.col("x").isNotNull() & F.col("y").isNotNull()
+    point = F.when(located, F.struct(F.lit("Point").alias("type"), F.array("x", "y").alias("coordinates")))
+    hot_rows = ranked(hotspots).select(
+        F.lit("hotspot").alias("layer"),
+        F.col("rank").cast("long").alias("feature_id"),
+        F.to_json(
+            F.struct(
+                F.lit("Feature").alias("type"),
+                point.alias("geometry"),
+                F.struct("rank", "count", "min_delta").alias("properties"),
+            ),
+            {"ignoreNullFields": "false"},
+        ).alias("feature"),
+    )
+    return road_rows.unionByName(hot_rows)

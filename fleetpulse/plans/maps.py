@@ -114,3 +114,8 @@ def hotspot_heat_tiles(spark: SparkSession, tables_dir: str, zooms: tuple[int, .
     return tiles.groupBy("zoom", "tile_x", "tile_y").agg(
         F.count(F.lit(1)).alias("spikes"), F.min("delay_delta").alias("min_delta")
     )
+
+
+def hotspot_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hotspot map as GeoJSON features: major roads in the map area plus the 25 tram hotspots."""
+    return rd.geojson_features(trams.recovery_hotspots(spark, tables_dir), major_roads(spark, tables_dir))

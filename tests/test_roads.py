@@ -46,3 +46,22 @@ def test_map_layers_rows(spark):
     assert sorted((r.feature_id, r.seq) for r in roads if r.feature_id == 10) == [(10, 0), (10, 1)]
     # Ranked by count: the 5-spike place (NULL position) first.
     assert spots == [(1, 0, None, None), (2, 0, 14.41, 50.09)]
+
+
+def test_geojson_features(spark):
+    import json
+
+    from fleetpulse.operators.roads import geojson_features
+
+    hot = spark.createDataFrame(
+        [(3, -100, 14.41, 50.09), (5, -90, None, None)], "count long, min_delta long, x double, y double"
+    )
+    rows = geojson_features(hot, major_roads(ways(spark))).collect()
+    features = {(r.layer, r.feature_id): json.loads(r.feature) for r in rows}
+    assert len([k for k in features if k[0] == "road"]) == 6
+    road = features[("road", 10)]
+    assert road["geometry"] == {"type": "LineString", "coordinates": [[13.0, 49.0], [14.4, 50.1]]}
+    assert road["properties"] == {"way_id": 10, "highway": "trunk"}
+    assert features[("hotspot", 2)]["geometry"] == {"type": "Point", "coordinates": [14.41, 50.09]}
+    assert features[("hotspot", 1)]["geometry"] is None
+    assert features[("hotspot", 1)]["properties"] == {"rank": 1, "count": 5, "min_delta": -90}
