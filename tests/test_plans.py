@@ -23,6 +23,9 @@ def test_hotspot_plan_prunes_nested_columns_and_stays_in_the_jvm(spark, data_roo
     assert "IsNotNull(properties.trip.gtfs.trip_id)" in text
     for node in ("ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "SortMergeJoin"):
         assert node not in text
+    # Without hot trips the pairing is one window: no join of any kind.
+    assert "Join" not in text
+    assert text.count("hashpartitioning(trip_id") == 1
 
 
 def test_fleet_union_reads_each_table_once_for_volume(spark, data_root):
