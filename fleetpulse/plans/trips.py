@@ -214,7 +214,7 @@ def stationary_vehicle_periods(spark: SparkSession, tables_dir: str, min_message
 def distinct_fleet_messages(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Write the tram table without redelivered copies; return it flattened."""
     location = location or run_folder(spark, "distinct_trams")
-    _trams(spark, tables_dir).dropDuplicates().write.mode("overwrite").parquet(location)
+    _trams(spark, tables_dir).dropDuplicates().write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location).select(*flat_leaves())
 
 
@@ -236,7 +236,8 @@ def tram_recovery_analysis(spark: SparkSession, tables_dir: str, root: str | Non
     """The whole analysis job: trip series table, calibration, ranking and map layers.
 
     Writes ``trams_delays`` (replaced whole), the level calibration and the map
-    layers under ``root`` and returns the 25 hotspots (threshold -62). The
+    layers under ``root`` (new folders; an existing one is never overwritten)
+    and returns the 25 hotspots (threshold -62). The
     ranking pairs messages from the stored series by an equi-join on (trip,
     number), which spreads evenly whatever the trip sizes.
     """
@@ -248,12 +249,12 @@ def tram_recovery_analysis(spark: SparkSession, tables_dir: str, root: str | Non
         "trams_delays",
         f"{root}/trams_delays",
     )
-    trams.delay_threshold(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/calibration")
+    trams.delay_threshold(spark, tables_dir).write.mode("errorifexists").parquet(f"{root}/calibration")
     hotspots = sp.top_locations(sp.spike_locations(sp.spikes(trams.pairs_from_series(series))))
-    hotspots.write.mode("overwrite").parquet(f"{root}/hotspots")
+    hotspots.write.mode("errorifexists").parquet(f"{root}/hotspots")
     hot = spark.read.parquet(f"{root}/hotspots")
     roads = rd.major_roads(read_table(spark, tables_dir, "ways"))
-    rd.map_layers(hot, roads).write.mode("overwrite").parquet(f"{root}/map_layers")
+    rd.map_layers(hot, roads).write.mode("errorifexists").parquet(f"{root}/map_layers")
     return hot
 
 
