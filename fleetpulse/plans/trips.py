@@ -63,14 +63,18 @@ def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("properties.trip.gtfs.trip_id").alias("trip_id"),
     )
     d = F.col("delay")
+    # Both quantiles from one counter map per route.
     return rows.groupBy("route").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(d).alias("delays"),
         F.avg(d).alias("mean_delay"),
-        F.percentile(d, F.lit(0.5)).alias("median_delay"),
-        F.percentile(d, F.lit(0.95)).alias("p95_delay"),
+        F.percentile(d, F.array(F.lit(0.5), F.lit(0.95))).alias("_q"),
         (F.count_if(d < 0) / F.nullif(F.count(d), F.lit(0))).alias("early_share"),
         F.countDistinct("trip_id").alias("trips"),
+    ).select(
+        "route", "messages", "delays", "mean_delay",
+        F.col("_q")[0].alias("median_delay"), F.col("_q")[1].alias("p95_delay"),
+        "early_share", "trips",
     )
 
 
