@@ -1,5 +1,8 @@
 """Exact quantiles, trimming, thresholds and histograms on hand-made samples."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from fleetpulse.operators.histogram import histogram
 from fleetpulse.operators.quantiles import quantile_table, trimmed_threshold
 
@@ -73,3 +76,48 @@ def test_histogram_counts_sum_to_values(spark, data_root):
         hist = trams.delta_histogram(spark, tables_dir).collect()
         values = trams.delay_changes(spark, tables_dir).where("delay_delta is not null").count()
         assert len(hist) == 100 and sum(r["count"] for r in hist) == values
+
+
+def _quantile(sorted_values, q):
+    if not sorted_values:
+        return None
+    p = q * (len(sorted_values) - 1)
+    lo, hi = int(p // 1), -int(-p // 1)
+    return sorted_values[lo] + (p - lo) * (sorted_values[hi] - sorted_values[lo])
+
+
+
+delays = st.lists(st.one_of(st.none(), st.integers(-400, 50)), max_size=60)
+
+
+@settings(max_examples=20, deadline=None)
+@given(delays)
+def test_trimmed_threshold_equals_brute_force(spark, xs):
+    negative = sorted(x for x in xs if x is not None and x < 0)
+    cut = _quantile(negative, 0.01)
+    kept = sorted(x for x in negative if cut is not None and x > cut)
+    want = (cut, len(kept), _quantile(kept, 0.05))
+    negative_frame = values(spark, xs).where("delay < 0")
+    row = trimmed_threshold(negative_frame, "delay").first()
+    got = (row.cut, row.kept, row.threshold)
+    assert got[1] == want[1]
+    for a, b in ((got[0], want[0]), (got[2], want[2])):
+        assert (a is None and b is None) or abs(a - b) < 1e-9
+    assert negative_frame.count() == len(negative)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(-500, 500), max_size=80), st.integers(1, 12))
+def test_histogram_equals_brute_force(spark, xs, bins):
+    rows = histogram(values(spark, xs), "delay", bins=bins).orderBy("bin").collect()
+    if not xs:
+        assert rows == []
+        return
+    a, b = min(xs), max(xs)
+    counts = [0] * bins
+    for v in xs:
+        counts[bins // 2 if a == b else min((v - a) * bins // (b - a), bins - 1)] += 1
+    assert [r["count"] for r in rows] == counts
+    lo = a - 0.5 if a == b else a
+    hi = b + 0.5 if a == b else b
+    assert abs(rows[0].lo - lo) < 1e-9 and abs(rows[-1].hi - hi) < 1e-9
