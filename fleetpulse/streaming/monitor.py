@@ -1,10 +1,10 @@
 """Keep the recovery-hotspot ranking current as position messages stream in.
 
 Two checkpointed queries: the first appends spikes to a spike table as trips'
-messages become final; the second reads that table as a stream and keeps the
-top locations, rewritten as a whole after each batch. The ranking is a
-complete-mode aggregate, which a single query after a stateful step cannot
-have, hence the two queries.
+messages become final; the second reads that table as a stream, keeps the
+per-location counts as a streaming aggregate and republishes the top
+locations after each batch. Ranking needs an aggregate over the output of
+the per-trip stateful step, hence the two queries.
 """
 
 from __future__ import annotations
@@ -57,22 +57,41 @@ def start_spike_table(
     return writer.start(f"{root}/spikes")
 
 
+RANKING_SCHEMA = "count bigint, min_delta bigint, x double, y double"
+
+
 def start_ranking(
     spark: SparkSession, root: str, k: int = sp.DEFAULT_TOP_K, once: bool = True, every: str | None = None
 ) -> StreamingQuery:
-    """Rank the spike table continuously; the current top ``k`` is kept at ``<root>/ranking``."""
+    """Rank the spike table continuously; the current top ``k`` is kept at ``<root>/ranking``.
+
+    The per-location counts are a streaming aggregate in update mode, so a
+    batch hands over only the locations whose count changed. Counts only grow
+    and steepest drops only deepen, so the new top ``k`` lies within the
+    previous top ``k`` plus the changed locations: each batch merges those
+    (at most ``k`` + changed rows) instead of re-ranking every location.
+    Re-running a batch gives the same ranking.
+    """
     spikes = spark.readStream.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
     locations = spikes.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("count"), F.min("delay_delta").alias("min_delta")
     )
+    ranking_path = f"{root}/ranking"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sp.top_locations(batch.select("count", "min_delta", "x", "y"), k).write.mode("overwrite").parquet(
-            f"{root}/ranking"
+        session = batch.sparkSession
+        # The previous ranking: at most k rows.
+        before = session.read.parquet(ranking_path).collect() if path_exists(session, ranking_path) else []
+        changed = batch.select("count", "min_delta", "x", "y")
+        keys = changed.select(F.col("x").alias("_cx"), F.col("y").alias("_cy"))
+        kept = session.createDataFrame(before, RANKING_SCHEMA).join(
+            keys, F.col("x").eqNullSafe(F.col("_cx")) & F.col("y").eqNullSafe(F.col("_cy")), "left_anti"
         )
+        top = sp.top_locations(kept.unionByName(changed), k).collect()
+        session.createDataFrame(top, RANKING_SCHEMA).write.mode("overwrite").parquet(ranking_path)
 
     writer = (
-        locations.writeStream.outputMode("complete")
+        locations.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{root}/checkpoints/ranking")
     )
@@ -108,8 +127,8 @@ def replay_ranking(
     replay_spikes(spark, messages_path, root, lateness, close)
     _finish(start_ranking(spark, root))
     if not path_exists(spark, f"{root}/ranking"):
-        return spark.createDataFrame([], "count bigint, min_delta bigint, x double, y double")
-    return spark.read.parquet(f"{root}/ranking").select("count", "min_delta", "x", "y")
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    return spark.read.schema(RANKING_SCHEMA).parquet(f"{root}/ranking")
 
 
 def kafka_messages(spark: SparkSession, topic: str, kafka_options: dict[str, str]) -> DataFrame:

@@ -144,3 +144,18 @@ def test_backlog_drains_in_bounded_batches(spark, data_root):
     q.awaitTermination()
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
     assert spark.read.parquet(f"{root}/tables/trams").count() == records.where("topic = 'trams'").count()
+
+
+def test_ranking_merged_over_batches_equals_full_ranking(spark, data_root):
+    trams = spark.read.parquet(f"{data_root}/odd/trams.parquet")
+    root = run_folder(spark, "test_ranking_batches")
+    inbox = f"{root}/inbox"
+    tagged = trams.withColumn("_half", F.abs(F.xxhash64("properties")) % 2)
+    tagged.where("_half = 0").drop("_half").write.parquet(f"{inbox}/part-a")
+    first = monitor.replay_ranking(spark, f"{inbox}/*", root, lateness="2 days", close=False).count()
+    tagged.where("_half = 1").drop("_half").write.parquet(f"{inbox}/part-b")
+    final = monitor.replay_ranking(spark, f"{inbox}/*", root, lateness="2 days", close=True)
+    spiked = spark.read.parquet(f"{root}/spikes")
+    full = sp.top_locations(sp.spike_locations(spiked))
+    assert first > 0
+    assert normalised_rows(final.collect()) == normalised_rows(full.collect())
