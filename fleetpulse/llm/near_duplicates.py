@@ -163,8 +163,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The wanted ids grow with the documents, so the plan must not depend on their fitting into memory.
     sets = common.stored(
-        docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(shingle, "node bigint, elements binary"),
+        docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(shingle, "node bigint, elements binary"),
         "near_duplicate_shingles",
     )
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("one")), "a").join(
