@@ -58,6 +58,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str
     return left.join(right, cond, how) if cond is not None else left.crossJoin(right)
 
 
+def number_type(number_name: str) -> str:
+    return "int" if number_name == "trip_msg_order" else "bigint"
+
+
 def sequence(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,12 +70,13 @@ def sequence(
     number_name: str = "trip_msg_order",
     max_group_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``number_name`` (int, from 1) and ``prev_<c>`` for each ``carry`` column.
+    """Add ``number_name`` (from 1) and ``prev_<c>`` for each ``carry`` column.
 
     Rows are numbered within each group of ``keys`` (NULL is a key value) by
     ``order`` ascending, NULLs first. ``prev_<c>`` is ``c`` of the preceding row
     of the same group, NULL for a group's first row. With no ``keys`` the whole
-    frame is one group.
+    frame is one group. Numbers are bigint; only ``trip_msg_order``, which
+    counts one trip's messages, is an int.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     columns = df.columns
@@ -92,7 +97,7 @@ def sequence(
     def numbered(frame: DataFrame) -> DataFrame:
         return frame.select(
             *columns,
-            F.row_number().over(w).cast("int").alias(number_name),
+            F.row_number().over(w).cast(number_type(number_name)).alias(number_name),
             *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
         )
 
@@ -173,7 +178,7 @@ def _sequence_split(
     first = F.col("_local_n") == 1
     return joined.select(
         *columns,
-        (F.col("_offset") + F.col("_local_n")).cast("int").alias(number_name),
+        (F.col("_offset") + F.col("_local_n")).cast(number_type(number_name)).alias(number_name),
         *[
             F.when(first, F.col("_before").getField(c)).otherwise(F.col(f"_local_prev_{c}")).alias(f"prev_{c}")
             for c in carry

@@ -22,12 +22,12 @@ def approx_distinct_trips_per_location(spark: SparkSession, tables_dir: str, lg_
     """Per tram spike location: exact spikes and a theta-sketch estimate of distinct trips.
 
     The sketch is exact while a location has fewer than 2^lg_entries distinct
-    trips and keeps a relative error near 1 / 2^(lg_entries / 2) beyond.
+    trips (an empty trip id counts as one) and keeps a relative error near 1 / 2^(lg_entries / 2) beyond.
     """
     spiked = trams.spike_events(spark, tables_dir)
     return spiked.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("spikes"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("trip_id", lg_entries)).alias("trips_estimate"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("t"), "trip_id"), lg_entries)).alias("trips_estimate"),
     )
 
 

@@ -34,7 +34,7 @@ def hotspot_nearest_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     hot = _ranked_hotspots(spark, tables_dir)
     stops = read_table(spark, tables_dir, "stops").select("stop_id", "stop_name", "stop_lat", "stop_lon")
-    located = hot.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+    located = hot.where(finite(F.col("x")) & finite(F.col("y"))).select(
         "rank", F.col("x").alias("_hx"), F.col("y").alias("_hy")
     )
     dist = haversine_m(F.col("_hx"), F.col("_hy"), F.col("stop_lon"), F.col("stop_lat"))
@@ -60,7 +60,7 @@ def hotspot_nearest_major_road(spark: SparkSession, tables_dir: str) -> DataFram
     hot = _ranked_hotspots(spark, tables_dir)
     roads = rd.major_roads(read_table(spark, tables_dir, "ways"), box=None)
     vertices = rd.road_vertices(roads, "highway").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    located = hot.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+    located = hot.where(finite(F.col("x")) & finite(F.col("y"))).select(
         "rank", F.col("x").alias("_hx"), F.col("y").alias("_hy")
     )
     dist = haversine_m(F.col("_hx"), F.col("_hy"), F.col("x"), F.col("y"))

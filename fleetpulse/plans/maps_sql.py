@@ -36,7 +36,7 @@ HOTSPOT_NEAREST_STOP_SQL = f"""
 WITH h AS ({RANKED_HOTSPOTS_SQL}),
 d AS (
   SELECT h.rank, s.stop_id, s.stop_name, {_haversine("h.x", "h.y", "s.stop_lon", "s.stop_lat")} AS distance_m
-  FROM h, stops s WHERE h.x IS NOT NULL AND h.y IS NOT NULL
+  FROM h, stops s WHERE isfinite(h.x) AND isfinite(h.y)
 ),
 n AS (SELECT * FROM d QUALIFY ROW_NUMBER() OVER (PARTITION BY rank ORDER BY distance_m, stop_id) = 1)
 SELECT h.rank, h.x, h.y, h.count, n.stop_id, n.stop_name, n.distance_m FROM h LEFT JOIN n ON n.rank = h.rank
@@ -47,7 +47,7 @@ WITH h AS ({RANKED_HOTSPOTS_SQL}),
 v AS (SELECT way_id, highway, unnest(points) AS p FROM ways WHERE {_MAJOR}),
 d AS (
   SELECT h.rank, v.way_id, v.highway, {_haversine("h.x", "h.y", "v.p.x", "v.p.y")} AS distance_m
-  FROM h, v WHERE h.x IS NOT NULL AND h.y IS NOT NULL AND v.p.x IS NOT NULL AND v.p.y IS NOT NULL
+  FROM h, v WHERE isfinite(h.x) AND isfinite(h.y) AND v.p.x IS NOT NULL AND v.p.y IS NOT NULL
 ),
 n AS (SELECT * FROM d QUALIFY ROW_NUMBER() OVER (PARTITION BY rank ORDER BY distance_m, way_id) = 1)
 SELECT h.rank, h.x, h.y, n.way_id, n.highway, n.distance_m FROM h LEFT JOIN n ON n.rank = h.rank

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.geo import haversine_m
+from fleetpulse.functions.geo import finite, haversine_m
 from fleetpulse.functions.parse import central_european_hour, instant, integer_text, seconds_between, utc_date
 from fleetpulse.functions.schema import flat_leaves
 from fleetpulse.operators import spikes as sp
@@ -186,7 +186,7 @@ def position_jump_report(spark: SparkSession, tables_dir: str, max_kmh: float =
         haversine_m(F.col("prev_x"), F.col("prev_y"), F.col("x"), F.col("y")).alias("distance_m"),
         seconds_between(F.col("timestamp"), F.col("prev_timestamp")).alias("elapsed_s"),
     ).withColumn("speed_kmh", F.col("distance_m") / F.col("elapsed_s") * 3.6)
-    return jumps.where(F.col("speed_kmh") > F.lit(max_kmh))
+    return jumps.where(finite(F.col("distance_m")) & (F.col("speed_kmh") > F.lit(max_kmh)))
 
 
 def stationary_vehicle_periods(spark: SparkSession, tables_dir: str, min_messages: int = 3) -> DataFrame:
@@ -270,7 +270,11 @@ def hotspot_daily_snapshots(spark: SparkSession, tables_dir: str, location: str
     location = location or run_folder(spark, "hotspot_history")
     spiked = _spikes_with(spark, tables_dir).where(F.col("timestamp").isNotNull())
     per_day = sp.spike_locations(spiked.withColumn("day", utc_date(F.col("timestamp"))), "day")
-    top = sp.top_locations_per(per_day, ["day"], k)
+    # A day without spikes leaves one row without a rank, which replaces an older snapshot of that day.
+    days = trams.tram_observation_frame(spark, tables_dir).where(F.col("timestamp").isNotNull()).select(
+        utc_date(F.col("timestamp")).alias("day")
+    ).distinct()
+    top = days.join(sp.top_locations_per(per_day, ["day"], k), "day", "left")
     (
         top.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -278,7 +282,7 @@ def hotspot_daily_snapshots(spark: SparkSession, tables_dir: str, location: str
         .parquet(location)
     )
     back = spark.read.schema("rank int, count bigint, min_delta bigint, x double, y double, day date").parquet(location)
-    return back.select("day", "rank", "count", "min_delta", "x", "y")
+    return back.where(F.col("rank").isNotNull()).select("day", "rank", "count", "min_delta", "x", "y")
 
 
 def segment_recovery_hotspots(spark: SparkSession, tables_dir: str, k: int = sp.DEFAULT_TOP_K) -> DataFrame:

@@ -89,6 +89,7 @@ WITH p AS (
   SELECT trip_id, trip_msg_order, {_HAV} AS distance_m, (epoch_us("timestamp") - epoch_us(prev_ts)) / 1e6 AS elapsed_s
   FROM ({_PAIRS})
   WHERE x IS NOT NULL AND y IS NOT NULL AND prev_x IS NOT NULL AND prev_y IS NOT NULL
+    AND isfinite(x) AND isfinite(y) AND isfinite(prev_x) AND isfinite(prev_y)
     AND "timestamp" IS NOT NULL AND prev_ts IS NOT NULL AND "timestamp" > prev_ts
 )
 SELECT *, distance_m / elapsed_s * 3.6 AS speed_kmh FROM p WHERE distance_m / elapsed_s * 3.6 > 120

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.schema import MESSAGE_SCHEMA
 from fleetpulse.operators import spikes as sp
-from fleetpulse.sources.ingest import path_exists
+from fleetpulse.streaming import published
 from fleetpulse.streaming import spikes as ss
+from fleetpulse.workspace import path_exists
 
 DEFAULT_LATENESS = "32 days"
 
@@ -42,7 +43,7 @@ def start_spike_table(
     :func:`fleetpulse.streaming.spikes.trip_spikes`); by default it is kept.
     """
     spikes = ss.spike_stream(
-        ss.observation_stream(spark, messages, f"{root}/control"), lateness, threshold, retention_ms
+        ss.observation_stream(messages), lateness, threshold, retention_ms
     )
     writer = (
         spikes.writeStream.format("parquet")
@@ -63,14 +64,15 @@ RANKING_SCHEMA = "count bigint, min_delta bigint, x double, y double"
 def start_ranking(
     spark: SparkSession, root: str, k: int = sp.DEFAULT_TOP_K, once: bool = True, every: str | None = None
 ) -> StreamingQuery:
-    """Rank the spike table continuously; the current top ``k`` is kept at ``<root>/ranking``.
+    """Rank the spike table continuously; :func:`current_ranking` reads the top ``k`` kept under ``<root>/ranking``.
 
     The per-location counts are a streaming aggregate in update mode, so a
     batch hands over only the locations whose count changed. Counts only grow
     and steepest drops only deepen, so the new top ``k`` lies within the
     previous top ``k`` plus the changed locations: each batch merges those
     (at most ``k`` + changed rows) instead of re-ranking every location.
-    Re-running a batch gives the same ranking.
+    Each batch has its own folder, so a batch that is cut short or run again
+    starts from the last complete ranking before it.
     """
     spikes = spark.readStream.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
     locations = spikes.groupBy("x", "y").agg(
@@ -81,14 +83,14 @@ def start_ranking(
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         # The previous ranking: at most k rows.
-        before = session.read.parquet(ranking_path).collect() if path_exists(session, ranking_path) else []
+        before = published.latest(session, ranking_path, RANKING_SCHEMA, batch_id).collect()
         changed = batch.select("count", "min_delta", "x", "y")
         keys = changed.select(F.col("x").alias("_cx"), F.col("y").alias("_cy"))
         kept = session.createDataFrame(before, RANKING_SCHEMA).join(
             keys, F.col("x").eqNullSafe(F.col("_cx")) & F.col("y").eqNullSafe(F.col("_cy")), "left_anti"
         )
         top = sp.top_locations(kept.unionByName(changed), k).collect()
-        session.createDataFrame(top, RANKING_SCHEMA).write.mode("overwrite").parquet(ranking_path)
+        published.publish(session.createDataFrame(top, RANKING_SCHEMA), ranking_path, batch_id)
 
     writer = (
         locations.writeStream.outputMode("update")
@@ -108,27 +110,41 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def current_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking after the last complete batch."""
+    return published.latest(spark, f"{root}/ranking", RANKING_SCHEMA)
+
+
 def replay_spikes(
-    spark: SparkSession, messages_path: str, root: str, lateness: str = DEFAULT_LATENESS, close: bool = True
+    spark: SparkSession, messages_path: str, root: str, lateness: str = DEFAULT_LATENESS, complete: bool = True
 ) -> DataFrame:
-    """Run the spike stream over what is available (closing a finished input); return the spike table."""
-    if close:
-        ss.close_stream(spark, f"{root}/control")
+    """Run the spike stream over what is available and return the spikes.
+
+    With ``complete`` these are all spikes so far: the spike table and those
+    among messages that later ones could still precede. Otherwise only the
+    spike table. Either way a later run on the same root takes further
+    messages in.
+    """
     _finish(start_spike_table(spark, message_stream(spark, messages_path), root, lateness))
-    if not path_exists(spark, f"{root}/spikes"):
-        return spark.createDataFrame([], ss.SPIKE_SCHEMA)
-    return spark.read.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
+    spikes = spark.createDataFrame([], ss.SPIKE_SCHEMA)
+    if path_exists(spark, f"{root}/spikes"):
+        spikes = spark.read.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
+    if complete and path_exists(spark, f"{root}/checkpoints/spikes/state"):
+        spikes = spikes.unionByName(ss.open_spikes(spark, f"{root}/checkpoints/spikes"))
+    return spikes
 
 
 def replay_ranking(
-    spark: SparkSession, messages_path: str, root: str, lateness: str = DEFAULT_LATENESS, close: bool = True
+    spark: SparkSession, messages_path: str, root: str, lateness: str = DEFAULT_LATENESS, complete: bool = True
 ) -> DataFrame:
-    """Spike stream then ranking stream over what is available; return the current ranking."""
-    replay_spikes(spark, messages_path, root, lateness, close)
+    """Run both streams over what is available and return the ranking.
+
+    With ``complete``, spikes among buffered messages count as well; otherwise
+    this is the ranking that the second stream published.
+    """
+    spikes = replay_spikes(spark, messages_path, root, lateness, complete)
     _finish(start_ranking(spark, root))
-    if not path_exists(spark, f"{root}/ranking"):
-        return spark.createDataFrame([], RANKING_SCHEMA)
-    return spark.read.schema(RANKING_SCHEMA).parquet(f"{root}/ranking")
+    return sp.top_locations(sp.spike_locations(spikes)) if complete else current_ranking(spark, root)
 
 
 def kafka_messages(spark: SparkSession, topic: str, kafka_options: dict[str, str]) -> DataFrame:

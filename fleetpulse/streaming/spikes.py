@@ -8,11 +8,10 @@ are numbered in (time, delay, x, y) order, paired with their predecessor, and
 spikes among them are appended to the spike table. An event-time timeout
 flushes quiet trips.
 
-A bounded input (a replay of a landed table) is finished by *closing* the
-stream: :func:`close_stream` writes one control record with a far-future time
-to the job's control folder; the watermark then passes every message and all
-buffers flush. Late messages after that are dropped. The control record
-carries a reserved trip key that the state function ignores.
+Messages newer than the watermark stay in the buffers when a run ends, and the
+next run goes on from there. :func:`open_spikes` reads the checkpointed
+buffers and returns the spikes among them as if no further message came, so a
+replay has its whole result without closing the stream to later messages.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetpulse.streaming import control
-
-
 OBSERVATION_SCHEMA = "timestamp timestamp, trip_id string, x double, y double, delay int"
 SPIKE_SCHEMA = "trip_id string, trip_msg_order int, x double, y double, delay_delta bigint"
 TRIP_STATE_SCHEMA = (
@@ -36,8 +32,6 @@ TRIP_STATE_SCHEMA = (
     "buf_x array<double>, buf_xn array<boolean>, buf_y array<double>, buf_yn array<boolean>"
 )
 _BUFFER = ("t", "delay", "delay_null", "x", "x_null", "y", "y_null")
-# Trip key of control records; the state function keeps no state for it.
-CONTROL_TRIP = control.CONTROL_KEY
 
 
 def trip_spikes(threshold: int, retention_ms: int | None = None):
@@ -51,7 +45,6 @@ def trip_spikes(threshold: int, retention_ms: int | None = None):
     is kept for every trip seen. Helpers live inside the function so that it
     ships to executors whole.
     """
-    control_trip = CONTROL_TRIP
     columns = _BUFFER
 
     def spark_order(buf: pd.DataFrame) -> np.ndarray:
@@ -70,14 +63,10 @@ def trip_spikes(threshold: int, retention_ms: int | None = None):
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (trip_id,) = key
-        if trip_id == control_trip:
-            for _ in batches:
-                pass
-            return
         parts = []
         if state.exists:
             final, has_last, last_delay, last_t, *saved = state.get
-            if saved[0]:
+            if len(saved[0]):
                 parts.append(pd.DataFrame(dict(zip(columns, saved))))
         else:
             final, has_last, last_delay, last_t = 0, False, None, None
@@ -133,12 +122,11 @@ def trip_spikes(threshold: int, retention_ms: int | None = None):
     return step
 
 
-def observation_stream(spark: SparkSession, messages: DataFrame, control_path: str) -> DataFrame:
-    """Streaming observations with a readable time, plus the job's control records."""
+def observation_stream(messages: DataFrame) -> DataFrame:
+    """Streaming observations with a readable time."""
     from fleetpulse.operators.observations import observations
 
-    obs = observations(messages).where(F.col("timestamp").isNotNull())
-    return control.with_control(spark, obs, control_path, OBSERVATION_SCHEMA)
+    return observations(messages).where(F.col("timestamp").isNotNull())
 
 
 def spike_stream(
@@ -165,11 +153,34 @@ def spike_stream(
     )
 
 
-def close_stream(spark: SparkSession, control_path: str) -> None:
-    """Mark a bounded input as complete: one control record far in the future."""
-    control.close(spark, control_path, OBSERVATION_SCHEMA, "timestamp", "trip_id")
+def open_spikes(spark: SparkSession, checkpoint: str, threshold: int = -62) -> DataFrame:
+    """Spikes among the messages that the query at ``checkpoint`` still buffers.
+
+    Each trip's buffer is finished by the stream's own state function, with
+    the watermark past all messages; the checkpoint is only read.
+    """
+    step = trip_spikes(threshold)
+
+    class Finished:
+        """The state of a trip to which no message will be added."""
+
+        exists, hasTimedOut = True, True
+
+        def __init__(self, saved: tuple) -> None:
+            self.get = saved
+
+        def getCurrentWatermarkMs(self) -> int:
+            return 1 << 52
+
+        def update(self, saved: tuple) -> None:
+            """The stream keeps its own state."""
 
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for trip_id, final, has_last, last_delay, last_t, *buffer in batch.itertuples(index=False):
+                # pandas turns numbers of a column with NULLs into floats.
+                last_delay, last_t = (None if pd.isna(v) else int(v) for v in (last_delay, last_t))
+                yield from step((trip_id,), iter(()), Finished((final, has_last, last_delay, last_t, *buffer)))
 
-def ensure_control(spark: SparkSession, control_path: str) -> None:
-    """Create the (empty) control folder so the control stream can start."""
-    control.ensure(spark, control_path, OBSERVATION_SCHEMA)
+    state = spark.read.format("statestore").load(checkpoint).where("value.groupState is not null")
+    return state.select("key.trip_id", "value.groupState.*").mapInPandas(finish, SPIKE_SCHEMA)

@@ -7,7 +7,8 @@ from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import observations
 from fleetpulse.plans import feed, streams, streams_sql, trams_sql
 from fleetpulse.workspace import run_folder
-from fleetpulse.streaming import monitor
+from fleetpulse.streaming import monitor, published, volume
+from fleetpulse.streaming import spikes as ss
 from tests.conftest import assert_same_rows, duck_for, normalised_rows
 
 
@@ -28,15 +29,15 @@ def test_spike_stream_across_batches_and_restart_equals_batch(spark, data_root):
     # split across batches and the second delivery holds late rows.
     tagged = trams.withColumn("_half", F.abs(F.xxhash64("properties")) % 2)
     tagged.where("_half = 0").drop("_half").write.parquet(f"{inbox}/part-a")
-    monitor.replay_spikes(spark, f"{inbox}/*", root, close=False)
+    monitor.replay_spikes(spark, f"{inbox}/*", root, complete=False)
     tagged.where("_half = 1").drop("_half").write.parquet(f"{inbox}/part-b")
-    streamed = monitor.replay_spikes(spark, f"{inbox}/*", root, close=True)
+    streamed = monitor.replay_spikes(spark, f"{inbox}/*", root)
 
     obs = observations(trams).where(F.col("timestamp").isNotNull())
     batch = sp.spikes(sp.delay_changes(obs)).select("trip_id", "trip_msg_order", "x", "y", "delay_delta")
     assert normalised_rows(streamed.collect()) == normalised_rows(batch.collect())
 
-    ranking = monitor.replay_ranking(spark, f"{inbox}/*", root, close=False)
+    ranking = monitor.replay_ranking(spark, f"{inbox}/*", root)
     assert normalised_rows(ranking.collect()) == normalised_rows(sp.top_locations(sp.spike_locations(batch)).collect())
 
 
@@ -67,10 +68,10 @@ def test_rows_behind_the_watermark_are_dropped(spark, data_root):
     recent = trams.where(sent >= F.lit(cutoff))
     early = trams.where(sent < F.lit(cutoff))
     recent.write.parquet(f"{inbox}/recent")
-    monitor.replay_spikes(spark, f"{inbox}/*", root, lateness="1 hour", close=False)
+    monitor.replay_spikes(spark, f"{inbox}/*", root, lateness="1 hour", complete=False)
     # These messages were sent long before the watermark of the first run.
     early.write.parquet(f"{inbox}/early")
-    streamed = monitor.replay_spikes(spark, f"{inbox}/*", root, lateness="1 hour", close=True)
+    streamed = monitor.replay_spikes(spark, f"{inbox}/*", root, lateness="1 hour")
 
     kept = observations(recent).where(F.col("timestamp").isNotNull())
     batch = sp.spikes(sp.delay_changes(kept)).select("trip_id", "trip_msg_order", "x", "y", "delay_delta")
@@ -78,18 +79,51 @@ def test_rows_behind_the_watermark_are_dropped(spark, data_root):
 
 
 def test_state_retention_drops_idle_trips(spark, data_root):
-    from fleetpulse.streaming import spikes as ss
+    path = f"{data_root}/sf0.001/trams.parque[t]"
+    kept, dropped = run_folder(spark, "test_no_retention"), run_folder(spark, "test_retention")
+    for root, retention in ((kept, None), (dropped, 3_600_000)):
+        monitor.start_spike_table(spark, monitor.message_stream(spark, path), root, "1 hour", retention_ms=retention).awaitTermination()
+    states = [spark.read.format("statestore").load(f"{root}/checkpoints/spikes").count() for root in (kept, dropped)]
+    assert states[0] > states[1]
+    assert spark.read.parquet(f"{kept}/spikes").count() == spark.read.parquet(f"{dropped}/spikes").count() > 0
 
-    root = run_folder(spark, "test_retention")
-    ss.close_stream(spark, f"{root}/control")
-    messages = monitor.message_stream(spark, f"{data_root}/sf0.001/trams.parque[t]")
-    query = monitor.start_spike_table(spark, messages, root, lateness="1 hour", retention_ms=3_600_000)
-    query.awaitTermination()
-    state = spark.read.format("statestore").load(f"{root}/checkpoints/spikes")
-    # Every trip flushed long before the closing watermark, so no state remains.
-    assert state.count() == 0
-    kept = monitor.replay_spikes(spark, f"{data_root}/sf0.001/trams.parque[t]", run_folder(spark, "test_no_retention"))
-    assert spark.read.parquet(f"{root}/spikes").count() == kept.count()
+
+@pytest.mark.parametrize(
+    "table,replay,sql",
+    [
+        ("trams", monitor.replay_spikes, trams_sql.TIMED_SPIKE_EVENTS_SQL),
+        ("trams", monitor.replay_ranking, trams_sql.TIMED_RECOVERY_HOTSPOTS_SQL),
+        ("feed_records", volume.replay_ingest_quality, streams_sql.STREAM_INGEST_QUALITY_SQL),
+        ("trams", lambda spark, path, root: volume.replay_fleet_volume(spark, {"trams": path}, root), None),
+    ],
+    ids=["spikes", "ranking", "quality", "volume"],
+)
+def test_messages_added_after_a_replay_count_in_the_next(spark, data_root, table, replay, sql):
+    rows = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
+    root = run_folder(spark, "test_second_replay")
+    tagged = rows.withColumn("_half", F.abs(F.xxhash64(*rows.columns)) % 2)
+    tagged.where("_half = 0").drop("_half").write.parquet(f"{root}/inbox/part-a")
+    first = replay(spark, f"{root}/inbox/*", root).collect()
+    tagged.where("_half = 1").drop("_half").repartition(3).write.parquet(f"{root}/inbox/part-b")
+    second = replay(spark, f"{root}/inbox/*", root)
+    assert first
+    if sql:
+        assert_same_rows(second, duck_for(f"{data_root}/odd"), sql)
+    else:
+        timed = observations(rows).where("timestamp is not null").count()
+        assert second.agg(F.sum("messages")).first()[0] == timed
+
+
+def test_ranking_survives_an_unfinished_batch(spark, data_root):
+    root = run_folder(spark, "test_unfinished_ranking")
+    ranking = [(30 - i, -100, float(i), 1.0) for i in range(25)]
+    published.publish(spark.createDataFrame(ranking, monitor.RANKING_SCHEMA), f"{root}/ranking", 4)
+    # A batch that was cut short leaves a folder without its success mark.
+    spark.createDataFrame(ranking[:3], monitor.RANKING_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{root}/ranking/batch=5")
+    assert sorted(map(tuple, monitor.current_ranking(spark, root).collect())) == sorted(ranking)
+    assert published.latest(spark, f"{root}/ranking", monitor.RANKING_SCHEMA, before=4).count() == 0
 
 
 def test_continuous_monitor_keeps_ranking_current(spark, data_root):
@@ -103,7 +137,9 @@ def test_continuous_monitor_keeps_ranking_current(spark, data_root):
     try:
         spikes.processAllAvailable()
         ranking.processAllAvailable()
-        assert spark.read.parquet(f"{root}/ranking").count() >= 0
+        spiked = spark.read.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
+        full = sp.top_locations(sp.spike_locations(spiked))
+        assert normalised_rows(monitor.current_ranking(spark, root).collect()) == normalised_rows(full.collect())
         assert spikes.isActive and ranking.isActive
     finally:
         spikes.stop()
@@ -152,9 +188,9 @@ def test_ranking_merged_over_batches_equals_full_ranking(spark, data_root):
     inbox = f"{root}/inbox"
     tagged = trams.withColumn("_half", F.abs(F.xxhash64("properties")) % 2)
     tagged.where("_half = 0").drop("_half").write.parquet(f"{inbox}/part-a")
-    first = monitor.replay_ranking(spark, f"{inbox}/*", root, lateness="2 days", close=False).count()
+    first = monitor.replay_ranking(spark, f"{inbox}/*", root, lateness="2 days", complete=False).count()
     tagged.where("_half = 1").drop("_half").write.parquet(f"{inbox}/part-b")
-    final = monitor.replay_ranking(spark, f"{inbox}/*", root, lateness="2 days", close=True)
+    final = monitor.replay_ranking(spark, f"{inbox}/*", root, lateness="2 days", complete=False)
     spiked = spark.read.parquet(f"{root}/spikes")
     full = sp.top_locations(sp.spike_locations(spiked))
     assert first > 0
