@@ -174,6 +174,7 @@ def examples_and_words(texts: DataFrame, per_kind: int) -> tuple[dict[str, list[
             own.update(kept)
 
     found = texts.select("text").mapInArrow(collect, "kind string, token string, draw string").distinct()
+    found = common.stored(found, "credential_examples")
     drawn = {}
     for kind in (*KINDS, "word"):
         drawn[kind] = [r["token"] for r in found.where(F.col("kind") == kind).orderBy("draw").limit(per_kind).collect()]
