@@ -1,7 +1,7 @@
 import random
 
 from fleetpulse.llm.quotations import link_quotations
-from fleetpulse.llm.similar_lines import edit_distance, find_similar_lines
+from fleetpulse.llm.similar_lines import characters, edit_distance, find_similar_lines
 
 
 def plain_distance(a, b):
@@ -30,7 +30,7 @@ def test_banded_distance_equals_the_full_table(spark):
     frame = spark.createDataFrame(pairs, "a string, b string")
     for edits in (1, 2, 3):
         near = frame.where(f"char_length(b) - char_length(a) between 0 and {edits}")
-        for r in near.select("a", "b", edit_distance(near.a, near.b, edits).alias("d")).collect():
+        for r in near.select("a", "b", edit_distance(characters(near.a), characters(near.b), edits).alias("d")).collect():
             wanted = plain_distance(r.a, r.b)
             assert r.d == (wanted if wanted <= edits else None), (r, wanted)
 
