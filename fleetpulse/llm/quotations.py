@@ -37,8 +37,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A quotation that matches with its context wins over one that matches by
     its first level alone, then the smallest id wins; so of equal messages,
-    the first is taken to be answered. A parent must hold less text than its
-    answer, which rules out circles. Messages without a quotation or whose
+    the first is taken to be answered. Ids must rise with time: a parent has a
+    smaller id than its answer, which also rules out circles. Messages without a quotation or whose
     quotation is found nowhere start a conversation. Null texts count as
     empty, and empty passages are not linked. Rows that repeat an id are
     answered alike. Rows without an id start conversations without one.
@@ -50,7 +50,6 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ).select(
         "message_id",
         F.array_join(F.filter(F.split("text", "\n"), lambda x: level(x) == 0), "\n").alias("text"),
-        F.char_length("text").alias("size"),
         F.when(F.col("said0") != "", F.xxhash64("said0", "said1")).alias("in_context"),
         F.when(F.col("said0") != "", F.xxhash64("said0")).alias("alone"),
         F.when(F.col("said1") != "", F.xxhash64("said1", "said2")).alias("answers_in_context"),
@@ -61,13 +60,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     for key, wanted in (("in_context", "answers_in_context"), ("alone", "answers")):
         # One row per passage, its first message, so a phrase that thousands share joins once per answer.
         first = parsed.where(F.col(key).isNotNull() & F.col("message_id").isNotNull()).groupBy(F.col(key).alias(wanted)).agg(
-            F.min(F.struct("size", "message_id")).alias(f"found_{key}")
+            F.min("message_id").alias(f"found_{key}")
         )
         links = common.join_groups(links, first, [wanted], "left")
-    usable = [F.when(F.col(f"found_{k}.size") < F.col("size"), F.col(f"found_{k}.message_id")) for k in ("in_context", "alone")]
+    usable = [F.when(F.col(f"found_{k}") < F.col("message_id"), F.col(f"found_{k}")) for k in ("in_context", "alone")]
     parents = common.stored(
         links.where("message_id is not null").groupBy("message_id").agg(F.min(F.coalesce(*usable)).alias("parent_id"))
-        .where("parent_id <> message_id"),
+        .where("parent_id is not null"),
         "message_parents",
     )
     # Each round doubles the distance to the ancestor that a message knows.
