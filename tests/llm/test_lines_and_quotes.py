@@ -1,7 +1,7 @@
 import random
 
 from fleetpulse.llm.quotations import link_quotations
-from fleetpulse.llm.similar_lines import characters, edit_distance, find_similar_lines
+from fleetpulse.llm.similar_lines import candidate_pairs, characters, edit_distance, find_similar_lines, line_keys
 
 
 def plain_distance(a, b):
@@ -60,6 +60,25 @@ def test_similar_lines_equal_brute_force(spark):
     assert find_similar_lines(docs.limit(0)).count() == 0
 
 
+def test_crowded_segments_are_split_without_losing_links(spark):
+    draw = random.Random(2)
+    base = "".join(draw.choices("abcdefgh", k=60))
+    lines = sorted({edited(draw, base, draw.choice([1, 1, 2])) for _ in range(150)})
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    for edits in (1, 2):
+        wanted = sorted(sum(x != y and plain_distance(x, y) <= edits for y in lines) for x in lines)
+        assert sorted(r.n_links for r in find_similar_lines(docs, edits, 30, crowd=2).collect()) == wanted
+
+
+def test_lines_around_a_common_passage_meet_few_others(spark):
+    draw = random.Random(6)
+    base = "".join(draw.choices("abcdefgh", k=200))
+    lines = {base[:p] + "".join(draw.choices("xyz", k=6)) + base[p + 6 :] for p in draw.choices(range(190), k=400)}
+    frame = spark.createDataFrame([(i, x) for i, x in enumerate(sorted(lines))], "line_id bigint, line string")
+    known = frame.select("line_id", line_keys(frame.line, 1).alias("keys"))
+    assert candidate_pairs(known, frame, 1, 4).count() < 10 * len(lines)
+
+
 def test_conversations_from_quotations(spark):
     # Messages made up for the test.
     texts = {
