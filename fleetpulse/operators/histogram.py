@@ -17,7 +17,8 @@ def histogram(values: DataFrame, column: str, bins: int = DEFAULT_BINS) -> DataF
     each side. Every bin appears, empty ones with count 0; no values, no rows.
     """
     v = F.col(column).cast("long")
-    present = values.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    # One row per distinct value: the range and the bins both read these counts, the rows are scanned once.
+    present = values.select(v.alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_rows"))
     # One row: the range of the sample.
     bounds = present.agg(F.min("_v").alias("_a"), F.max("_v").alias("_b"), F.count(F.lit(1)).alias("_n"))
     span = F.col("_b") - F.col("_a")
@@ -26,9 +27,9 @@ def histogram(values: DataFrame, column: str, bins: int = DEFAULT_BINS) -> DataF
     )
     counts = (
         present.crossJoin(F.broadcast(bounds))
-        .select(bin_of.cast("int").alias("bin"))
+        .select(bin_of.cast("int").alias("bin"), "_rows")
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_rows").alias("count"))
     )
     lo_edge = F.when(span == 0, F.col("_a") - 0.5).otherwise(F.col("_a").cast("double"))
     hi_edge = F.when(span == 0, F.col("_b") + 0.5).otherwise(F.col("_b").cast("double"))

@@ -53,17 +53,21 @@ def trimmed_threshold(
     ``cut`` is the exact ``trim`` quantile; values strictly above it are kept;
     ``threshold`` is the exact ``q`` quantile of those (NULL when none is kept,
     as for a constant or single value). One row, or one per ``by`` group.
+
+    Rows are counted per distinct value first. Both quantiles read those
+    counts, so the rows are scanned once and never shuffled by group.
     """
     by = list(by)
     v = F.col(column)
-    cuts = values.groupBy(*by).agg(exact_quantile(v, trim).alias("cut"))
+    counted = values.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_rows"))
+    cuts = counted.groupBy(*by).agg(F.percentile(v, F.lit(trim), F.col("_rows")).alias("cut"))
     if by:
-        joined = values.join(cuts, by, "inner")
+        joined = counted.join(cuts, by, "inner")
     else:
         # The cut is a single row.
-        joined = values.crossJoin(F.broadcast(cuts))
+        joined = counted.crossJoin(F.broadcast(cuts))
     kept = joined.where(v > F.col("cut")).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("kept"), exact_quantile(v, q).alias("threshold")
+        F.sum("_rows").alias("kept"), F.percentile(v, F.lit(q), F.col("_rows")).alias("threshold")
     )
     if by:
         out = cuts.join(kept, by, "left")

@@ -57,3 +57,10 @@ def test_no_job_uses_row_udfs_or_cartesian_products(spark, data_root):
         for schema in re.findall(r"ReadSchema: (struct<\S*>)", text):
             # Only the leaves a job uses are read from the message tables.
             assert "bearing" not in schema and "trip_headsign" not in schema, (name, schema[:200])
+
+
+def test_calibration_scans_its_rows_once(spark, data_root):
+    frame = trams.delay_threshold(spark, f"{data_root}/sf0.001")
+    frame.collect()
+    final = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
