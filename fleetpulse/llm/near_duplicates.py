@@ -8,8 +8,11 @@ with the probability of their weighted Jaccard similarity, and the number of
 darts a document needs hardly depends on its length.
 
 Documents that agree in a whole band of coordinates meet in a bucket. Each is
-compared exactly with the best-connected documents of its buckets, never with
-all others, and links of enough similarity are followed to groups.
+first compared with the best-connected documents of its buckets, and links of
+enough similarity are followed to groups. That settles all pairs inside a
+group. Where a bucket still spans several groups, its members outside the
+largest one are held against all others by small parity sketches, which never
+rule out a similar pair, and the pairs that remain are compared exactly.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ BANDS, ROWS = 20, 5
 SPARE_DARTS = 4
 #: Words that are sketched at once.
 BLOCK = 400_000
+#: A block of parity sketches holds at most so many documents and, unless it is one document, so many bytes.
+BLOCK_MEMBERS, BLOCK_BYTES = 1024, 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,8 +98,23 @@ def band_keys(ranks: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """Bits that tell for which places an odd number of elements falls there.
+
+    Two sketches of one length differ in at most as many bits as their sets
+    differ in elements. The length in bytes is the least power of two from 8
+    on that gives each element two bits. Folding the halves of a sketch with
+    exclusive or gives the sketch of half the length.
+    """
+    width = 8
+    while 4 * width < len(elements):
+        width *= 2
+    places = np.bincount((elements & np.uint64(8 * width - 1)).astype(np.int64), minlength=8 * width)
+    return np.packbits((places & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, content, bands``: shingles, a hash of their multiset, and the band keys (none for empty texts)."""
+    """``doc_id, size, content, bands, parity``: shingles, a hash of their multiset, band keys (none for empty texts), parity sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
@@ -106,8 +126,9 @@ def sketches(docs: DataFrame) -> DataFrame:
             arrays = [
                 pa.array(ids, id_type), pa.array(list(map(len, sets)), pa.int64()),
                 pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(bands, pa.list_(pa.int64())),
+                pa.array(map(parity_sketch, sets), pa.binary()),
             ]
-            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "content", "bands"])
+            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "content", "bands", "parity"])
 
         for batch in batches:
             id_type, ids, sets, held = batch.schema.field(0).type, [], [], 0
@@ -121,19 +142,23 @@ def sketches(docs: DataFrame) -> DataFrame:
             if ids:
                 yield block(ids, sets)
 
-    return docs.mapInArrow(run, "doc_id bigint, size bigint, content bigint, bands array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, size bigint, content bigint, bands array<bigint>, parity binary")
+
+
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``key, node, n``: the places of ``nodes`` (``node, bands``) in buckets that hold ``n > 1`` of them."""
+    places = nodes.select("node", F.explode("bands").alias("key"))
+    crowded = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return common.join_groups(places, crowded, ["key"])
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """``a, b``: every node of ``node, bands`` with the chosen partners of its buckets.
+def central_pairs(places: DataFrame) -> DataFrame:
+    """``a, b``: every node of ``places`` with two chosen partners of each of its buckets.
 
     Partners are the bucket's best-connected node, which shares most buckets
     with others and so stands at the centre of a family of copies, and its
     smallest node. The pairs grow with the nodes, not with a bucket's square.
     """
-    places = nodes.select("node", F.explode("bands").alias("key"))
-    crowded = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    places = common.stored(common.join_groups(places, crowded, ["key"]), "near_duplicate_buckets")
     ties = places.groupBy("node").agg(F.sum("n").alias("ties"))
     ranked = places.join(ties, "node")
     chosen = ranked.groupBy("key").agg(
@@ -143,6 +168,69 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
 
 
+def open_pairs(places: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """``a, b``: nodes of different groups that share a bucket and may be similar.
+
+    ``nodes`` has ``node, group, size, parity``. No pair of similarity
+    ``least`` or more is missing. A bucket's largest group is not compared
+    within itself. Members are compared in blocks of bounded size, so a
+    crowded bucket spreads over many tasks, and only pairs whose sketches are
+    close enough leave a task.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(width: int, members: list[dict]) -> tuple[np.ndarray, ...]:
+            rows = []
+            for member in members:
+                row = np.frombuffer(member["parity"], np.uint64)
+                while row.nbytes > width:
+                    row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+                rows.append(row)
+            return (np.stack(rows), *(np.array([m[c] for m in members], np.int64) for c in ("node", "group", "size")))
+
+        for batch in batches:
+            found = [np.empty((2, 0), np.int64)]
+            for row in zip(*batch.columns, strict=True):
+                width, left, right = (value.as_py() for value in row)
+                if not left or not right:
+                    continue
+                bits, node, group, size = block(width, right)
+                for one_bits, one, one_group, one_size in zip(*block(width, left), strict=True):
+                    differing = np.bitwise_count(bits ^ one_bits).sum(axis=1, dtype=np.int64)
+                    near = (group != one_group) & ((1 + least) * differing <= (1 - least) * (size + one_size) + 1e-6)
+                    others = node[near]
+                    found.append(np.stack([np.minimum(others, one), np.maximum(others, one)]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    # A document is also compared at half its sketch's length if a similar one can be that short.
+    length = F.length("parity")
+    widths = F.when((length > 8) & (least * F.col("size") <= 2 * length), F.array(length, (length / 2).cast("int"))).otherwise(F.array(length))
+    slim = nodes.select("node", "group", F.explode(widths).alias("width"))
+    members = places.select("key", "node").join(slim, "node")
+    counts = members.groupBy("key", "width", "group").agg(F.count("*").alias("n"))
+    spans = counts.groupBy("key", "width").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    in_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_MEMBERS), F.floor(F.lit(BLOCK_BYTES) / F.col("width"))))
+    spans = spans.select(
+        "key", "width", F.col("main.group").alias("main"),
+        F.ceil(F.col("n") / in_block).alias("all_blocks"), F.ceil((F.col("n") - F.col("main.n")) / in_block).alias("outer_blocks"),
+    )
+    members = common.join_groups(members, spans, ["key", "width"])
+
+    def dealt(rows: DataFrame, own: str, other: str, side: int) -> DataFrame:
+        """Every row once for each block that its own block meets."""
+        return rows.withColumn(own, F.pmod(F.xxhash64("node"), own + "_blocks")).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other + "_blocks") - 1))
+        ).select("key", "width", "outer", "all", "node", F.lit(side).alias("side"))
+
+    placed = dealt(members.where("group <> main"), "outer", "all", 0).unionByName(dealt(members, "all", "outer", 1))
+    member = F.struct("node", "group", "size", "parity")
+    blocks = placed.join(nodes, "node").groupBy("key", "width", "outer", "all").agg(
+        F.collect_list(F.when(F.col("side") == 0, member)).alias("left"), F.collect_list(F.when(F.col("side") == 1, member)).alias("right")
+    )
+    return blocks.select("width", "left", "right").mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` whose texts have a weighted Jaccard similarity of at least ``least``."""
 
@@ -193,14 +281,24 @@ def find_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFram
     words = drawn.where("size > 0 and doc_id is not null")
     equal = words.groupBy("size", "content").agg(F.min("doc_id").alias("node"))
     placed = common.stored(common.join_groups(words, equal, ["size", "content"]), "near_duplicate_nodes")
-    nodes = placed.where("doc_id = node").select("node", "bands")
-    pairs = common.stored(candidate_pairs(nodes), "near_duplicate_pairs")
-    links = similar_pairs(texts.where("doc_id is not null"), pairs, least).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    links = common.stored(links, "near_duplicate_links")
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    groups = connected_components(linked, links).withColumnRenamed("component", "group")
-    members = common.join_groups(placed.select("doc_id", "node"), groups, ["node"], "left").select(
-        "doc_id", F.coalesce("group", "node").alias("class_id")
+    nodes = placed.where("doc_id = node").dropDuplicates(["node", "size", "content"])
+    places = common.stored(shared_buckets(nodes), "near_duplicate_buckets")
+    texts = texts.where("doc_id is not null")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return common.stored(similar_pairs(texts, common.stored(pairs, "near_duplicate_pairs"), least), "near_duplicate_links")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        groups = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        return common.join_groups(nodes, groups, ["node"], "left").withColumn("group", F.coalesce("component", "node"))
+
+    links = linked(central_pairs(places))
+    first = common.stored(grouped(links).select("node", "group", "size", "parity"), "near_duplicate_groups")
+    further = linked(open_pairs(places, first, least))
+    groups = first if further.isEmpty() else grouped(links.unionByName(further))
+    members = common.join_groups(placed.select("doc_id", "node"), groups.select("node", "group").distinct(), ["node"]).select(
+        "doc_id", F.col("group").alias("class_id")
     )
     alone = drawn.where("size = 0 or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
     every = members.unionByName(alone)

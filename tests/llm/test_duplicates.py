@@ -3,7 +3,7 @@ import random
 import duckdb
 import pytest
 
-from fleetpulse.llm import exact_duplicates
+from fleetpulse.llm import exact_duplicates, near_duplicates
 from fleetpulse.llm.exact_duplicates import find_exact_duplicates
 from fleetpulse.llm.near_duplicates import SHINGLE, Shingles, find_near_duplicates
 from tests.llm.conftest import ODD_TEXTS
@@ -65,6 +65,35 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(found[i].kept == (group[i] == i) and found[i].class_size == group.count(group[i]) for i in found)
 
 
+def test_chains_of_versions_stay_whole(spark, monkeypatch):
+    """Each version is close to the next one only, so most links miss the centre of their bucket."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+    draw = random.Random(3)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(260)]
+    texts = []
+    for version in range(40):
+        for place in range(7 * version, 7 * version + 7):
+            words[place * 37 % 260] = f"v{version}x{place}"
+        texts.append(" ".join(words + ["tail"] * (version % 3)))
+    assert all(similarity(a, b) >= 0.75 for a, b in zip(texts, texts[1:]))
+    group = list(range(len(texts)))
+    for i in range(1, len(texts)):
+        if similarity(texts[i - 1], texts[i]) >= 0.8:
+            group[i] = group[i - 1]
+    rows = find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.class_id for r in sorted(rows)] == group
+
+
+def test_parity_sketches_never_differ_more_than_their_sets():
+    draw = near_duplicates.np.random.default_rng(1)
+    for size in (1, 30, 33, 700):
+        one = draw.integers(0, 2**63, size).astype("uint64")
+        two = one.copy()
+        two[: size // 9] += near_duplicates.np.uint64(1)
+        bits = [near_duplicates.np.frombuffer(near_duplicates.parity_sketch(x), "u8") for x in (one, two)]
+        assert near_duplicates.np.bitwise_count(bits[0] ^ bits[1]).sum() <= 2 * (size // 9)
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_documents):
     rows = find_near_duplicates(odd_documents.withColumn("node", odd_documents.lang)).collect()
     assert len(rows) == len(ODD_TEXTS) + 1
