@@ -84,6 +84,15 @@ def test_chains_of_versions_stay_whole(spark, monkeypatch):
     assert [r.class_id for r in sorted(rows)] == group
 
 
+def test_a_repeated_id_joins_the_groups_of_its_texts(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(100)) for letter in "ab")
+    rows = [(1, one), (1, two), (1, two), (2, one + " end"), (3, two + " end"), (4, "alone"), (None, one)]
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.class_size) for r in found) == [
+        (0, 0, 1), (1, 1, 5), (1, 1, 5), (1, 1, 5), (2, 1, 5), (3, 1, 5), (4, 4, 1)
+    ]
+
+
 def test_parity_sketches_never_differ_more_than_their_sets():
     draw = near_duplicates.np.random.default_rng(1)
     for size in (1, 30, 33, 700):
