@@ -1,7 +1,7 @@
 import random
 
 from fleetpulse.llm.quotations import link_quotations
-from fleetpulse.llm.similar_lines import candidate_pairs, characters, edit_distance, find_similar_lines, line_keys
+from fleetpulse.llm.similar_lines import candidate_pairs, characters, edit_distance, find_similar_lines, line_keys, lines_of_documents
 
 
 def plain_distance(a, b):
@@ -79,6 +79,19 @@ def test_lines_around_a_common_passage_meet_few_others(spark):
     assert candidate_pairs(known, frame, 1, 4).count() < 10 * len(lines)
 
 
+def test_every_document_that_holds_a_line_is_named(spark):
+    passage = "The same passage stands in several of these documents."
+    rows = [(1, f"one\n{passage}"), (2, f"{passage}\n{passage}"), (3, passage[:-1]), (None, f"two\n{passage}"), (None, "two")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = lines_of_documents(docs, find_similar_lines(docs)).collect()
+    assert sorted((r.doc_id or 0, r.copies) for r in found) == [(0, 1), (0, 2), (1, 1), (1, 1), (2, 2), (3, 1)]
+    classes = {}
+    for r in found:
+        classes.setdefault(r.class_id, []).append(r)
+    assert sorted(map(len, classes.values())) == [1, 1, 4]
+    assert all(sum(r.kept for r in rows) == 1 for rows in classes.values())
+
+
 def test_conversations_from_quotations(spark):
     # Messages made up for the test.
     texts = {
