@@ -1,14 +1,15 @@
 """Build conversations from messages that quote each other.
 
 Quoted lines start with one ``>`` per level. What a message says itself is
-level 0, what it answers is level 1, and so on. A message's parent is the one
-whose own text, and what that in turn answers, equal the levels 1 and 2 of the
-quotation. Only hashes of the normalised passages are joined.
+level 0, what it answers is level 1, and so on. A quotation may be trimmed, or
+stand in pieces between the answers, so it is compared by passages: all of a
+level, its paragraphs and its lines. A message's parent is the earlier one that
+holds most of what it quotes. Only hashes of the normalised passages are joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import common
@@ -22,9 +23,45 @@ def level(line: Column) -> Column:
 
 
 def said_at(lines: Column, depth: int) -> Column:
-    """Everything a message holds at one level, in lower case, with single spaces."""
-    own = F.transform(F.filter(lines, lambda x: level(x) == depth), lambda x: F.regexp_replace(x, MARKS, ""))
-    return F.lower(F.trim(F.regexp_replace(F.array_join(own, " "), r"\s+", " ")))
+    """What a message holds at one level, in lower case; lines of other levels are left empty."""
+    return F.lower(F.array_join(F.transform(lines, lambda x: F.when(level(x) == depth, F.regexp_replace(x, MARKS, "")).otherwise("")), "\n"))
+
+
+def plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def passages(said: Column, context: Column) -> Column:
+    """The distinct passages of a level: all of it, each paragraph or run of lines, and each line.
+
+    Gives their hashes, alone and together with the ``context`` they answer, and their lengths.
+    """
+    parts = F.concat(F.array(said), F.split(said, r"\n\s*\n"), F.split(said, "\n"))
+    distinct = F.array_distinct(F.filter(F.transform(parts, plain), lambda x: x != ""))
+    return F.transform(distinct, lambda x: F.struct(
+        F.xxhash64(x).alias("alone"), F.xxhash64(x, context).alias("answering"), F.char_length(x).alias("size")
+    ))
+
+
+def first_earlier(places: DataFrame) -> DataFrame:
+    """The rows of ``places`` that ask, with ``found``, the smallest id below theirs that has the same ``key`` and does not ask."""
+    earlier = Window.partitionBy("key").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    return places.withColumn("found", F.min(F.when(~F.col("asks"), F.col("message_id"))).over(earlier)).where("asks")
+
+
+def message_parents(parsed: DataFrame) -> DataFrame:
+    """``message_id, parent_id`` for the messages of ``parsed`` (``message_id, own, quoted``) whose quotation is found."""
+    known = parsed.where("message_id is not null")
+    each = known.select("message_id", F.lit(False).alias("asks"), F.inline("own")).unionByName(
+        known.select("message_id", F.lit(True).alias("asks"), F.inline("quoted"))
+    )
+    each = common.stored(each, "message_passages")
+    keys = F.array(*[F.struct(F.col(k).alias("key"), F.lit(k == "answering").alias("in_context")) for k in ("answering", "alone")])
+    places = each.select("message_id", "asks", F.col("alone").alias("passage"), "size", F.inline(keys))
+    found = first_earlier(places).where("found is not null")
+    chosen = found.groupBy("message_id", "passage").agg(F.max("size").alias("size"), F.max(F.struct("in_context", "found")).alias("best"))
+    matched = chosen.groupBy("message_id", F.col("best.found").alias("parent_id")).agg(F.sum("size").alias("size"))
+    return matched.groupBy("message_id").agg(F.max(F.struct("size", "parent_id")).alias("best")).select("message_id", "best.parent_id")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -35,40 +72,26 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``parent_id`` and ``text`` without quotations. Sorting by these columns
     gives each conversation in reply order.
 
-    A quotation that matches with its context wins over one that matches by
-    its first level alone, then the smallest id wins; so of equal messages,
-    the first is taken to be answered. Ids must rise with time: a parent has a
-    smaller id than its answer, which also rules out circles. Messages without a quotation or whose
+    Each quoted passage is taken from the first message that says
+    it, if possible as an answer to the same words. The message from which most
+    characters are taken is the parent, the latest one of equals. Ids must rise
+    with time: a parent has a smaller id than its answer, which also rules out
+    circles. Messages without a quotation or whose
     quotation is found nowhere start a conversation. Null texts count as
     empty, and empty passages are not linked. Rows that repeat an id are
     answered alike. Rows without an id start conversations without one.
     Other columns are ignored.
     """
     lines = F.split(common.text_or_empty(), "\n")
-    parsed = messages.select(
-        "message_id", common.text_or_empty().alias("text"), *[said_at(lines, d).alias(f"said{d}") for d in range(3)]
-    ).select(
-        "message_id",
-        F.array_join(F.filter(F.split("text", "\n"), lambda x: level(x) == 0), "\n").alias("text"),
-        F.when(F.col("said0") != "", F.xxhash64("said0", "said1")).alias("in_context"),
-        F.when(F.col("said0") != "", F.xxhash64("said0")).alias("alone"),
-        F.when(F.col("said1") != "", F.xxhash64("said1", "said2")).alias("answers_in_context"),
-        F.when(F.col("said1") != "", F.xxhash64("said1")).alias("answers"),
+    said = messages.select(
+        "message_id", F.array_join(F.filter(lines, lambda x: level(x) == 0), "\n").alias("text"),
+        *[said_at(lines, d).alias(f"said{d}") for d in range(3)],
+    ).select("*", *[plain(F.col(f"said{d}")).alias(f"context{d}") for d in (1, 2)])
+    parsed = said.select(
+        "message_id", "text", passages(F.col("said0"), F.col("context1")).alias("own"), passages(F.col("said1"), F.col("context2")).alias("quoted")
     )
     parsed = common.stored(parsed, "parsed_messages")
-    links = parsed.where("answers is not null")
-    for key, wanted in (("in_context", "answers_in_context"), ("alone", "answers")):
-        # One row per passage, its first message, so a phrase that thousands share joins once per answer.
-        first = parsed.where(F.col(key).isNotNull() & F.col("message_id").isNotNull()).groupBy(F.col(key).alias(wanted)).agg(
-            F.min("message_id").alias(f"found_{key}")
-        )
-        links = common.join_groups(links, first, [wanted], "left")
-    usable = [F.when(F.col(f"found_{k}") < F.col("message_id"), F.col(f"found_{k}")) for k in ("in_context", "alone")]
-    parents = common.stored(
-        links.where("message_id is not null").groupBy("message_id").agg(F.min(F.coalesce(*usable)).alias("parent_id"))
-        .where("parent_id is not null"),
-        "message_parents",
-    )
+    parents = common.stored(message_parents(parsed), "message_parents")
     # Each round doubles the distance to the ancestor that a message knows.
     known = parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
     while True:

@@ -117,3 +117,17 @@ def test_conversations_from_quotations(spark):
     assert found[5].text == "Great!" and found[9].text == ""
     assert link_quotations(frame).count() == len(texts) + 2
     assert link_quotations(frame.limit(0)).count() == 0
+
+
+def test_parts_of_messages_are_found(spark):
+    # Messages made up for the test.
+    texts = {
+        1: "The hall is booked.\nBring your own chairs.\n\nWho can cook for twenty people?",
+        2: "The bus leaves at nine.\nIt will not wait.",
+        3: "I can cook.\n> Who can cook for\n> twenty people?",
+        4: "> The hall is booked.\nWhich hall?\n> Bring your own chairs.\nI have none.",
+        5: "Both are fine.\n> The bus leaves at nine.\n\n> I can cook.",
+        6: "The old one.\n> Which hall?\n> > The hall is booked.",
+    }
+    frame = spark.createDataFrame(list(texts.items()), "message_id bigint, text string")
+    assert {r.message_id: r.parent_id for r in link_quotations(frame).collect()} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 4}
