@@ -43,10 +43,21 @@ def passages(said: Column, context: Column) -> Column:
     ))
 
 
-def first_earlier(places: DataFrame) -> DataFrame:
-    """The rows of ``places`` that ask, with ``found``, the smallest id below theirs that has the same ``key`` and does not ask."""
-    earlier = Window.partitionBy("key").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    return places.withColumn("found", F.min(F.when(~F.col("asks"), F.col("message_id"))).over(earlier)).where("asks")
+def nearest_earlier(places: DataFrame) -> DataFrame:
+    """The rows of ``places`` that ask, with ``found``, the largest smaller id of a row that has the same ``key`` and does not ask.
+
+    ``places`` holds ``key, message_id, span, asks`` and other columns, where
+    ``span`` numbers ranges of rising ids. Each range of a key is searched by
+    itself, starting from the last id that the ranges before it hold, so a
+    passage that very many messages share is spread over many tasks.
+    """
+    held = F.when(~F.col("asks"), F.col("message_id"))
+    before = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = places.groupBy("key", "span").agg(F.max(held).alias("last"), F.bool_or("asks").alias("asked")).select(
+        "key", "span", "asked", F.max("last").over(before).alias("message_id")
+    ).where("asked and message_id is not null").select("key", "span", "message_id", F.lit(False).alias("asks"))
+    earlier = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    return places.unionByName(carried, allowMissingColumns=True).withColumn("found", F.max(held).over(earlier)).where("asks")
 
 
 def message_parents(parsed: DataFrame) -> DataFrame:
@@ -55,10 +66,11 @@ def message_parents(parsed: DataFrame) -> DataFrame:
     each = known.select("message_id", F.lit(False).alias("asks"), F.inline("own")).unionByName(
         known.select("message_id", F.lit(True).alias("asks"), F.inline("quoted"))
     )
-    each = common.stored(each, "message_passages")
+    # Sorted into ranges of ids, which the stored partition number keeps apart.
+    each = common.stored(each.repartitionByRange("message_id").withColumn("span", F.spark_partition_id()), "message_passages")
     keys = F.array(*[F.struct(F.col(k).alias("key"), F.lit(k == "answering").alias("in_context")) for k in ("answering", "alone")])
-    places = each.select("message_id", "asks", F.col("alone").alias("passage"), "size", F.inline(keys))
-    found = first_earlier(places).where("found is not null")
+    places = each.select("message_id", "span", "asks", F.col("alone").alias("passage"), "size", F.inline(keys))
+    found = nearest_earlier(places).where("found is not null")
     chosen = found.groupBy("message_id", "passage").agg(F.max("size").alias("size"), F.max(F.struct("in_context", "found")).alias("best"))
     matched = chosen.groupBy("message_id", F.col("best.found").alias("parent_id")).agg(F.sum("size").alias("size"))
     return matched.groupBy("message_id").agg(F.max(F.struct("size", "parent_id")).alias("best")).select("message_id", "best.parent_id")
@@ -72,7 +84,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``parent_id`` and ``text`` without quotations. Sorting by these columns
     gives each conversation in reply order.
 
-    Each quoted passage is taken from the first message that says
+    Each quoted passage is taken from the nearest earlier message that says
     it, if possible as an answer to the same words. The message from which most
     characters are taken is the parent, the latest one of equals. Ids must rise
     with time: a parent has a smaller id than its answer, which also rules out

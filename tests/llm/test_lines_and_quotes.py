@@ -1,6 +1,6 @@
 import random
 
-from fleetpulse.llm.quotations import link_quotations
+from fleetpulse.llm.quotations import link_quotations, nearest_earlier
 from fleetpulse.llm.similar_lines import candidate_pairs, characters, edit_distance, find_similar_lines, line_keys, lines_of_documents
 
 
@@ -131,3 +131,13 @@ def test_parts_of_messages_are_found(spark):
     }
     frame = spark.createDataFrame(list(texts.items()), "message_id bigint, text string")
     assert {r.message_id: r.parent_id for r in link_quotations(frame).collect()} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 4}
+
+
+def test_the_nearest_of_equal_messages_is_answered(spark):
+    # Messages made up for the test: many conversations open with the same words.
+    rows = [(2 * i + k, "Yes.\n> Hello, is anyone there?" if k else "Hello, is anyone there?") for i in range(300) for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "message_id bigint, text string").repartition(5)
+    assert all(r.parent_id == (r.message_id - 1 if r.message_id % 2 else None) for r in link_quotations(frame).collect())
+    places = frame.selectExpr("1L as key", "message_id", "cast(message_id div 50 as int) as span", "message_id % 7 = 6 as asks")
+    found = nearest_earlier(places).collect()
+    assert len(found) == 85 and all(r.found == r.message_id - 1 for r in found)
