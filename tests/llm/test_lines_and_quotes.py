@@ -43,7 +43,7 @@ def test_similar_lines_equal_brute_force(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, line_id int").repartition(3)
     distinct = sorted({x for x in lines if x})
     for edits in (1, 2):
-        near = {x: [y for y in distinct if y != x and min(len(x), len(y)) >= 25 and plain_distance(x, y) <= edits] for x in distinct}
+        near = {x: [y for y in distinct if y != x and min(len(x), len(y)) >= 25 and plain_distance(x, y) <= edits * (min(len(x), len(y)) // 25)] for x in distinct}
         rows = find_similar_lines(docs, edits, 25).collect()
         assert len(rows) == len(distinct)
         assert sum(r.copies for r in rows) == len(lines) + 1
@@ -66,7 +66,7 @@ def test_crowded_segments_are_split_without_losing_links(spark):
     lines = sorted({edited(draw, base, draw.choice([1, 1, 2])) for _ in range(150)})
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
     for edits in (1, 2):
-        wanted = sorted(sum(x != y and plain_distance(x, y) <= edits for y in lines) for x in lines)
+        wanted = sorted(sum(x != y and plain_distance(x, y) <= edits * (min(len(x), len(y)) // 30) for y in lines) for x in lines)
         assert sorted(r.n_links for r in find_similar_lines(docs, edits, 30, crowd=2).collect()) == wanted
 
 
@@ -79,6 +79,23 @@ def test_lines_around_a_common_passage_meet_few_others(spark):
     assert candidate_pairs(known, frame, 1, 4).count() < 10 * len(lines)
 
 
+def test_longer_lines_may_differ_in_more_places(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdeñ", k=draw.randint(1, 9))) for _ in range(40)]
+    lines = [" ".join(draw.choices(words, k=draw.randint(12, 34))) for _ in range(8)]
+    for _ in range(32):
+        line = draw.choice(lines[:8])
+        for _ in range(draw.randint(1, 1 + len(line) // 25)):
+            place = draw.randrange(1, len(line) - 1)
+            line = line[:place] + draw.choice(["", " ", "x", " " + line[place]]) + line[place + 1 :]
+        lines.append(line.strip())
+    lines = sorted(set(lines))
+    wanted = sorted(sum(x != y and plain_distance(x, y) <= min(len(x), len(y)) // 30 for y in lines) for x in lines)
+    assert sum(wanted) > 20
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    assert sorted(r.n_links for r in find_similar_lines(docs).collect()) == wanted
+
+
 def test_every_document_that_holds_a_line_is_named(spark):
     passage = "The same passage stands in several of these documents."
     rows = [(1, f"one\n{passage}"), (2, f"{passage}\n{passage}"), (3, passage[:-1]), (None, f"two\n{passage}"), (None, "two")]
