@@ -110,7 +110,7 @@ def text_features(docs: DataFrame, lexicon: dict[str, float], keep: tuple[str, .
             gap, near = min(50.0, float(gaps.min())), int((gaps <= 5).sum())
         size = max(1, len(text))
         return [
-            len(hits), len(hits) / n, (codes.max(initial=0) >> 3) / 16, len({words[i] for i in hits[:1000]}), near, gap, len(you) / n,
+            len(hits), len(hits) / n, (codes.max(initial=0) >> 3) / 16, len({words[i] for i in hits}), near, gap, len(you) / n,
             (codes & 2).astype(bool).mean() if len(codes) else 0.0, text.count("!") / size, text.count("?") / size,
             sum(map(text.count, "*#$%&@|")) / size, (codes & 4).astype(bool).mean() if len(codes) else 0.0, np.log1p(len(codes)),
         ]

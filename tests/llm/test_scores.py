@@ -52,3 +52,10 @@ def test_quality_weights_separate_a_mixture():
     moments = [x.T @ x for x in (basis(np.vstack([good, bad])), basis(good[:200]))]
     weights = fit(*moments, prior=0.75)
     assert (basis(good) @ weights > 0).mean() > 0.97 and (basis(bad) @ weights < 0).mean() > 0.97
+
+
+def test_distinct_hits_are_counted_to_the_end_of_long_texts(spark):
+    # A text and a lexicon made up for the test.
+    docs = spark.createDataFrame([(1, "zork " * 1200 + "blarg")], "doc_id bigint, text string")
+    features = toxicity.text_features(docs, {"zork": 4.0, "blarg": 4.0}).first().features
+    assert dict(zip(toxicity.FEATURES, features, strict=True))["distinct_hits"] == 2
