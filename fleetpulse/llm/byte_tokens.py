@@ -1,14 +1,15 @@
 """Byte-level BPE ids of whole texts, with words encoded once per Python worker.
 
 Byte-level pre-tokens never span the place between a visible character and the
-space after it. A text can therefore be cut in front of single spaces, and each
-piece looked up in a table of pieces seen before; only new pieces are encoded.
+space or line break after it. A text can therefore be cut in front of single
+spaces and line breaks, and each piece looked up in a table of pieces seen before; only new pieces are encoded.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 
@@ -16,8 +17,8 @@ from fleetpulse.llm.common import Remembered
 
 #: The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space in front of a space: there a cut could fall inside a pre-token.
-_UNSAFE = re.compile(r"\s ")
+#: White space in front of a space or line break: there a cut could fall inside a pre-token.
+_UNSAFE = re.compile(r"\s[ \n]")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -47,15 +48,17 @@ class ByteTokens:
         letter = _byte_letters()
         ranks = {bytes(letter[c] for c in k): v for k, v in vocabulary.items() if k not in added}
         self._bpe = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        self._after_space = Remembered(lambda piece: self._ids(" " + piece), remember)
+        self._added = list(added)
+        self._pieces = Remembered(lambda piece: self._ids(piece if piece[:1] == "\n" else " " + piece), remember)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._bpe.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        """Ids of a text without strings of added tokens."""
+        return array("I", self._bpe.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, "<u4")
-        if _UNSAFE.search(text):
-            return np.frombuffer(self._ids(text), "<u4")
-        first, *rest = text.split(" ")
-        return np.frombuffer(self._ids(first) + b"".join(map(self._after_space.__getitem__, rest)), "<u4")
+        if any(string in text for string in self._added):
+            return np.array(self._bpe.encode(text, allowed_special="all"), dtype=np.uint32)
+        if not text or _UNSAFE.search(text):
+            return np.frombuffer(self._ids(text), np.uint32)
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return np.frombuffer(self._ids(first) + b"".join(map(self._pieces.__getitem__, rest)), np.uint32)

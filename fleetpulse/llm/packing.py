@@ -61,6 +61,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = ByteTokens(definition.value)
+        last_place = np.zeros(1 << 16, np.int64)
         directions = np.random.default_rng(11).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for batch in batches:
             ids, points = [], np.zeros((batch.num_rows, DIMENSIONS))
@@ -69,8 +70,11 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
                 if own.max() >= 1 << 16:
                     raise ValueError("ids of this vocabulary do not fit 16 bits")
                 ids.append(own.astype("<u2").tobytes())
-                seen = np.flatnonzero(np.bincount(own))
-                points[row] = directions[seen].sum(0) / np.sqrt(len(seen))
+                places = np.arange(len(own))
+                last_place[own] = places
+                # An id counts where it stands last. Sorted, so that equal sets give equal sums.
+                seen = np.sort(own[last_place[own] == places].astype(np.uint16))
+                points[row] = directions.take(seen, 0).sum(0) / np.sqrt(len(seen))
             # The logistic curve spreads the nearly normal coordinates evenly over the cells.
             cells = ((1 << BITS) - 1) / (1 + np.exp(-1.7 * points))
             yield pa.RecordBatch.from_arrays(
