@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 DEFAULT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def exact_quantile(values: Column, q: float) -> Column:
-    """Aggregate: the exact ``q`` quantile with linear interpolation; NULL for no values."""
-    return F.percentile(values, F.lit(q))
+def exact_quantile(values: Column, q: float, copies: Column | int = 1) -> Column:
+    """Aggregate: the exact ``q`` quantile with linear interpolation; NULL for no values.
+
+    ``copies`` is how often a row's value counts.
+    """
+    return F.percentile(values, F.lit(q), copies)
 
 
 def quantile_table(values: DataFrame, column: str, qs: Sequence[float] = DEFAULT_QUANTILES) -> DataFrame:
