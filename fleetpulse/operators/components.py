@@ -4,8 +4,9 @@ Large-star / small-star alternation (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014): every round links nodes to the smallest label in
 their neighbourhood, and the graph converges to one star per component,
 centred on its smallest node, in O(log^2 n) rounds. Each round is two
-aggregates and two joins; a node of very high degree is a skewed join key on
-one side only, which adaptive execution splits. The edge set is checkpointed
+aggregates and two joins. Neighbours of a node are reduced to the smallest one
+map-side, and the joins shuffle anew, so that adaptive execution can split a
+node of very high degree. The edge set is checkpointed
 each round, so lineage stays short and a lost executor replays one round.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.joins import join_groups
 from fleetpulse.workspace import shared_root
 
 
@@ -22,7 +24,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = both.where(F.col("v") > F.col("u")).join(low, "u").select(
+    linked = join_groups(both.where(F.col("v") > F.col("u")), low, ["u"]).select(
         F.col("v").alias("src"), F.col("m").alias("dst")
     )
     return linked.where(F.col("src") != F.col("dst")).distinct()
@@ -33,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).distinct()
     low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
+    linked = join_groups(oriented, low, ["u"]).select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
         low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     )
     return linked.where(F.col("src") != F.col("dst")).distinct()

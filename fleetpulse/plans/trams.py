@@ -15,7 +15,7 @@ from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import OBSERVATION_COLUMNS, observations
 from fleetpulse.operators.quantiles import DEFAULT_QUANTILES, quantile_table, trimmed_threshold
 from fleetpulse.operators.sequence import TRIP_ORDER, sequence
-from fleetpulse.workspace import run_folder
+from fleetpulse.workspace import run_folder, shared_root
 from fleetpulse.sources.tables import read_table
 
 
@@ -80,9 +80,11 @@ def rank_delay_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All tram delay changes numbered steepest drop first.
 
     A global numbering is one ordered sequence without group keys; the split
-    sequencer range-partitions it so no single task holds all changes.
+    sequencer range-partitions it so no single task holds all changes. It
+    reads them several times, so they are written once first.
     """
-    changes = delay_changes(spark, tables_dir)
+    shared_root(spark)
+    changes = delay_changes(spark, tables_dir).checkpoint()
     ranked = sequence(changes, (), ("delay_delta", "trip_id", "trip_msg_order"), (), "position")
     return ranked.select(
         F.col("position").cast("long"), "trip_id", "trip_msg_order", "x", "y", "delay_delta"

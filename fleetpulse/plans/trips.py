@@ -6,17 +6,19 @@ trip id holding a large share of the rows is numbered across many tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.geo import finite, haversine_m
 from fleetpulse.functions.parse import central_european_hour, instant, integer_text, seconds_between, utc_date
-from fleetpulse.functions.schema import flat_leaves
+from fleetpulse.functions.schema import MESSAGE_SCHEMA, flat_leaves
 from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import observations
 from fleetpulse.operators.sequence import TRIP_ORDER, consecutive_pairs, sequence
-from fleetpulse.plans import trams
-from fleetpulse.workspace import run_folder
+from fleetpulse.plans import feed, trams
+from fleetpulse.workspace import path_exists, run_folder
 from fleetpulse.sources.tables import read_table
 
 
@@ -236,14 +238,17 @@ def sample_trips_per_route(spark: SparkSession, tables_dir: str, fraction: float
     return rows.where(trip.isNotNull() & (u < F.lit(fraction))).select(*flat_leaves())
 
 
-def tram_recovery_analysis(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def tram_recovery_analysis(
+    spark: SparkSession, tables_dir: str, root: str | None = None, roads_dir: str | None = None
+) -> DataFrame:
     """The whole analysis job: trip series table, calibration, ranking and map layers.
 
     Writes ``trams_delays`` (replaced whole), the level calibration and the map
     layers under ``root`` (new folders; an existing one is never overwritten)
     and returns the 25 hotspots (threshold -62). The
     ranking pairs messages from the stored series by an equi-join on (trip,
-    number), which spreads evenly whatever the trip sizes.
+    number), which spreads evenly whatever the trip sizes. ``roads_dir`` holds
+    the road network where it is not among the tables.
     """
     from fleetpulse.operators import roads as rd
 
@@ -257,11 +262,26 @@ def tram_recovery_analysis(spark: SparkSession, tables_dir: str, root: str | Non
     hotspots = sp.top_locations(sp.spike_locations(sp.spikes(trams.pairs_from_series(series))))
     hotspots.write.mode("errorifexists").parquet(f"{root}/hotspots")
     hot = spark.read.parquet(f"{root}/hotspots")
-    roads = rd.major_roads(read_table(spark, tables_dir, "ways"))
+    roads = rd.major_roads(read_table(spark, roads_dir or tables_dir, "ways"))
     rd.map_layers(hot, roads).write.mode("errorifexists").parquet(f"{root}/map_layers")
     return hot
 
 
+def collect_and_rank_hotspots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """From the feed to the hotspots: land all topics in their tables, then analyse the landed trams.
+
+    A rerun on the same ``root`` lands only records that arrived since, and
+    analyses all of them. The landed tables are ``<root>/tables/<topic>``;
+    every run keeps its trip series, calibration and map layers in a folder of
+    its own under ``<root>/analysis``.
+    """
+    root = root or run_folder(spark, "collect_and_rank")
+    feed.collect_fleets(spark, tables_dir, root)
+    if not path_exists(spark, f"{root}/tables/trams"):
+        spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{root}/tables/trams")
+    return tram_recovery_analysis(spark, root, f"{root}/analysis/{uuid.uuid4().hex}", roads_dir=tables_dir)
+
+
 def hotspot_daily_snapshots(spark: SparkSession, tables_dir: str, location: str | None = None, k: int = sp.DEFAULT_TOP_K) -> DataFrame:
     """Each UTC day's top tram hotspots, written to a history table partitioned by day.
 

@@ -22,9 +22,12 @@ from fleetpulse.workspace import path_exists
 DEFAULT_LATENESS = "32 days"
 
 
-def message_stream(spark: SparkSession, path: str) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Landed position messages (Parquet, nested layout) read as a stream."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(path)
 
 
 def start_spike_table(
@@ -110,41 +113,51 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def current_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """The ranking after the last complete batch."""
-    return published.latest(spark, f"{root}/ranking", RANKING_SCHEMA)
+def spike_table(spark: SparkSession, root: str) -> DataFrame:
+    """All spikes found so far: the final ones, and the open ones as the last drained run left them."""
+    spikes = published.latest(spark, f"{root}/open_spikes", ss.SPIKE_SCHEMA)
+    if path_exists(spark, f"{root}/spikes"):
+        spikes = spikes.unionByName(spark.read.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes"))
+    return spikes
+
+
+def current_ranking(spark: SparkSession, root: str, with_open: bool = False) -> DataFrame:
+    """The published ranking: over final spikes after the last complete batch, or ``with_open`` over all after the last drained run."""
+    return published.latest(spark, f"{root}/{'open_ranking' if with_open else 'ranking'}", RANKING_SCHEMA)
 
 
 def replay_spikes(
     spark: SparkSession, messages_path: str, root: str, lateness: str = DEFAULT_LATENESS, complete: bool = True
 ) -> DataFrame:
-    """Run the spike stream over what is available and return the spikes.
+    """Run the spike stream over what is available and return the spike table.
 
-    With ``complete`` these are all spikes so far: the spike table and those
-    among messages that later ones could still precede. Otherwise only the
-    spike table. Either way a later run on the same root takes further
-    messages in.
+    With ``complete``, spikes among messages that later ones could still
+    precede are written to the table's open part, which every such run
+    replaces. Otherwise only final spikes are returned. Either way a later run
+    on the same root takes further messages in.
     """
     _finish(start_spike_table(spark, message_stream(spark, messages_path), root, lateness))
-    spikes = spark.createDataFrame([], ss.SPIKE_SCHEMA)
-    if path_exists(spark, f"{root}/spikes"):
-        spikes = spark.read.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
     if complete and path_exists(spark, f"{root}/checkpoints/spikes/state"):
-        spikes = spikes.unionByName(ss.open_spikes(spark, f"{root}/checkpoints/spikes"))
-    return spikes
+        published.publish_next(ss.open_spikes(spark, f"{root}/checkpoints/spikes"), f"{root}/open_spikes")
+    if not complete:
+        final = f"{root}/spikes"
+        return spark.read.schema(ss.SPIKE_SCHEMA).parquet(final) if path_exists(spark, final) else spark.createDataFrame([], ss.SPIKE_SCHEMA)
+    return spike_table(spark, root)
 
 
 def replay_ranking(
     spark: SparkSession, messages_path: str, root: str, lateness: str = DEFAULT_LATENESS, complete: bool = True
 ) -> DataFrame:
-    """Run both streams over what is available and return the ranking.
+    """Run both streams over what is available and return the published ranking.
 
-    With ``complete``, spikes among buffered messages count as well; otherwise
-    this is the ranking that the second stream published.
+    With ``complete`` the whole spike table is ranked and published, its open
+    part included; otherwise this is the ranking that the second stream keeps.
     """
     spikes = replay_spikes(spark, messages_path, root, lateness, complete)
     _finish(start_ranking(spark, root))
-    return sp.top_locations(sp.spike_locations(spikes)) if complete else current_ranking(spark, root)
+    if complete:
+        published.publish_next(sp.top_locations(sp.spike_locations(spikes)), f"{root}/open_ranking")
+    return current_ranking(spark, root, with_open=complete)
 
 
 def kafka_messages(spark: SparkSession, topic: str, kafka_options: dict[str, str]) -> DataFrame:

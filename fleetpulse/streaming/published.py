@@ -17,6 +17,11 @@ def publish(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def publish_next(rows: DataFrame, path: str) -> None:
+    """Publish ``rows`` as the newest state of a table that whole runs replace."""
+    publish(rows, path, max(complete_batches(rows.sparkSession, path), default=-1) + 1)
+
+
 def complete_batches(spark: SparkSession, path: str) -> list[int]:
     """Ids of the batches whose folders were written to their end, ascending."""
     if not path_exists(spark, path):

@@ -93,7 +93,8 @@ def test_state_retention_drops_idle_trips(spark, data_root):
     [
         ("trams", monitor.replay_spikes, trams_sql.TIMED_SPIKE_EVENTS_SQL),
         ("trams", monitor.replay_ranking, trams_sql.TIMED_RECOVERY_HOTSPOTS_SQL),
-        ("feed_records", volume.replay_ingest_quality, streams_sql.STREAM_INGEST_QUALITY_SQL),
+        # The second delivery is no later than the first, so it needs the whole span of the table.
+        ("feed_records", lambda *to: volume.replay_ingest_quality(*to, lateness="32 days"), streams_sql.STREAM_INGEST_QUALITY_SQL),
         ("trams", lambda spark, path, root: volume.replay_fleet_volume(spark, {"trams": path}, root), None),
     ],
     ids=["spikes", "ranking", "quality", "volume"],
