@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.joins import join_groups as join_groups
 from fleetpulse.workspace import run_folder
 
 
@@ -22,17 +23,6 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Give every row its group's columns; ``groups`` holds one row per key.
-
-    The extra hashed key makes Spark shuffle both sides for this join, also
-    where ``groups`` comes partitioned from its aggregate. Adaptive execution
-    can then split a group that holds a large share of the rows.
-    """
-    tag = F.xxhash64(*keys)
-    return rows.withColumn("_tag", tag).join(groups.withColumn("_tag", tag), ["_tag", *keys], how).drop("_tag")
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
