@@ -24,7 +24,8 @@ CAPITALS, MARKS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 FILTERS = {"A": 1, "B": 2, "C": 4, "D": 8, "E": 16}
 
 #: ``cells``: per part the array of its masks with their counts. Each level applies one more filter:
-#: it removes what fails this filter and none of those applied before.
+#: it removes what fails this filter and none of those applied before. ``unused`` lists the filters left
+#: for each set of applied ones.
 STEPS_SQL = """
 WITH RECURSIVE steps AS (
     SELECT part, '' AS prefix, '' AS letter, 0 AS applied, 0 AS step, 0L AS kept, 0L AS removed, 0L AS redundant,
@@ -38,7 +39,7 @@ WITH RECURSIVE steps AS (
            aggregate(masks, 0L, (t, m) -> t + if(m.mask = f.bit, m.docs, 0L)),
            aggregate(masks, 0L, (t, m) -> t + if(m.mask & f.bit != 0 AND m.mask & applied = 0, m.good, 0L)),
            aggregate(masks, 0L, (t, m) -> t + if(m.mask & f.bit != 0 AND m.mask & applied = 0, m.toxic, 0L))
-    FROM steps JOIN {filters} AS f ON applied & f.bit = 0 JOIN {cells} USING (part)
+    FROM steps JOIN {unused} AS f USING (applied) JOIN {cells} USING (part)
 )
 SELECT * FROM steps WHERE step > 0
 """
@@ -113,12 +114,15 @@ def interactions(counts: DataFrame) -> DataFrame:
     cells = common.stored(
         counts.groupBy("part").agg(F.collect_list(F.struct("mask", "docs", "good", "toxic")).alias("masks")), "filter_cells"
     )
-    filters = spark.createDataFrame(list(FILTERS.items()), "letter string, bit int")
+    unused = spark.createDataFrame(
+        [(applied, letter, bit) for applied in range(1 << len(FILTERS)) for letter, bit in FILTERS.items() if not applied & bit],
+        "applied int, letter string, bit int",
+    )
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit, None)
     spark.conf.set(limit, "-1")  # Rows grow with the parts; the depth is that of the filters.
     try:
-        steps = common.stored(spark.sql(STEPS_SQL, cells=cells, filters=filters), "filter_steps")
+        steps = common.stored(spark.sql(STEPS_SQL, cells=cells, unused=unused), "filter_steps")
     finally:
         if before is None:
             spark.conf.unset(limit)
