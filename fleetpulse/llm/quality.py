@@ -2,7 +2,7 @@
 
 Positive-unlabelled learning: only documents labelled good are examples; all
 other documents are a mixture of good and bad in which the share of good ones
-(the class prior) is estimated. The linear scorer ``g`` minimises
+(the class prior) is estimated from the two alone. The linear scorer ``g`` minimises
 
     prior * E_good[loss(g)] + max(0, E_all[loss(-g)] - prior * E_good[loss(-g)])
 
@@ -128,27 +128,52 @@ def fit(every: np.ndarray, good: np.ndarray, prior: float, penalty: float = 1e-3
     return weights
 
 
+def estimate_prior(every: np.ndarray, good: np.ndarray) -> float:
+    """Share of good texts in a mixture, from the counts per score of all texts and of the known good ones.
+
+    Good texts alone bring the share of all texts above a score to ``prior``
+    times their own share there. The ratio of both shares is therefore no less
+    than the prior, and equals it where no bad text scores as high. The
+    smallest ratio is taken, over scores that at least half of the good reach.
+    """
+    all_above, good_above = (np.cumsum(counts[::-1]) / counts.sum() for counts in (every, good))
+    reached = good_above >= 0.5
+    return float(min(1.0, (all_above[reached] / good_above[reached]).min()))
+
+
+def _score_counts(features: DataFrame, weights: np.ndarray, bins: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Counts per step of the score of all texts and of those labelled good."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            g = np.clip((basis(_matrix(batch.column(0))) @ weights + 2) / 4, 0, 1)
+            yield pa.RecordBatch.from_arrays([pa.array((g * (bins - 1)).astype(np.int32)), batch.column(1)], ["bin", "good"])
+
+    counts = np.zeros((2, bins))
+    placed = features.select("rates", "good").mapInArrow(place, "bin int, good boolean")
+    for r in placed.groupBy("bin").agg(F.count("*").alias("every"), F.count_if("good").alias("known")).collect():
+        counts[:, r["bin"]] = r["every"], r["known"]
+    return counts[0], counts[1]
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``docs`` (``doc_id, text``) as learnt from ``labels`` (``doc_id, quality``).
 
     Returns ``doc_id`` and ``score`` between 0 and 1, an estimate of the
     probability that the text is good, for every row. Examples are all
-    training rows labelled 1, and all documents serve as unlabelled text. The
-    prior is the share of 1 among the training labels. Null labels are
-    ignored, null texts count as empty, repeated rows score alike. Without an
-    example the score is 0.5.
+    training rows labelled 1, and all documents serve as unlabelled text;
+    labels of 0 and null labels are ignored. A first scorer, fitted for even
+    shares, serves to estimate the prior. Null texts count as empty, repeated
+    rows score alike. Without an example the score is 0.5.
     """
     features = common.stored(text_features(docs), "quality_features")
-    known = (
-        labels.where(F.col("quality").isin(0, 1) & common.in_training_fold())
-        .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    )
-    marked = features.join(known.where("quality = 1"), "doc_id", "left").withColumn("good", F.col("quality").isNotNull())
-    prior = known.agg(F.avg("quality")).first()[0]
+    known = labels.where((F.col("quality") == 1) & common.in_training_fold()).select("doc_id", F.lit(True).alias("good")).distinct()
+    marked = features.join(known, "doc_id", "left").withColumn("good", F.col("good").isNotNull())
     every, good = _moments(marked)
-    if not prior or not good[0, 0]:
+    if not good[0, 0]:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
-    weights = fit(every, good, float(prior))
+    prior = estimate_prior(*_score_counts(marked, fit(every, good, 0.5)))
+    weights = fit(every, good, prior)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

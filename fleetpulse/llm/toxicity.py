@@ -4,8 +4,9 @@ The lexicon is learnt from labelled documents: words and word beginnings that
 toxic documents hold far more often than clean ones. Every text then gives
 densities of lexicon hits, their distance to second-person words, and rates of
 capitals, punctuation and disguised spellings. Gradient-boosted trees score
-these features, and an isotonic curve fitted on rows that the trees did not
-see turns the trees' output into a probability.
+these features, and an isotonic curve turns the trees' output into a
+probability. The curve is fitted on the output of trees that did not see the
+row in question, so every label serves both steps.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import common
@@ -38,6 +40,11 @@ SAMPLE_PER_CLASS = 4000
 #: which about one in a hundred thousand terms reaches by chance.
 LEXICON_SIZE, LEAST_ODDS, LEAST_RATIO = 500, 3.0, 20.0
 
+#: Parts of the labelled rows; each is scored by trees fitted on the others.
+PARTS = 3
+#: Rarer labels than this leave the curve less weight than the trees' own output.
+TRUSTED_LABELS = 10
+
 FEATURES = (
     "hits", "hit_share", "strongest", "distinct_hits", "hits_near_you", "nearest_you", "you_share",
     "caps_share", "exclamations", "questions", "symbols", "disguised_share", "words",
@@ -131,46 +138,51 @@ def text_features(docs: DataFrame, lexicon: dict[str, float], keep: tuple[str, .
     return chosen.mapInArrow(run, f"{kept}, features array<double>")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+def _fit_trees(rows: DataFrame) -> GBTClassificationModel:
+    return GBTClassifier(
+        labelCol="label", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=5, cacheNodeIds=False
+    ).fit(rows.select("label", "weight", array_to_vector("features").alias("features")))
+
+
+def _tree_output(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the trees' own probability ``raw`` in place of the features."""
+    kept = [c for c in rows.columns if c != "features"]
+    ready = rows.select(*kept, array_to_vector("features").alias("features"))
+    return trees.transform(ready).select(*kept, vector_to_array("probability")[1].alias("raw"))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score ``docs`` (``doc_id, text``) as learnt from ``labels`` (``doc_id, toxic``).
 
-    Returns ``doc_id`` and ``score``, the calibrated probability that the text
-    is toxic, for every row. Only training rows are learnt from, at most
-    ``per_class`` of each class. Null labels are ignored, null texts count as
-    empty, and repeated rows score alike. Without labelled documents of both
-    classes there is nothing to tell apart: every score is the share of toxic
-    labels, or 0 without any.
+    Returns ``doc_id``, the columns ``keep`` and ``score``, the calibrated
+    probability that the text is toxic, for every row. Only training rows are
+    learnt from, at most ``per_class`` of each class. Null labels are ignored,
+    null texts count as empty, and repeated rows score alike. Without labelled
+    documents of both classes there is nothing to tell apart: every score is
+    the share of toxic labels, or 0 without any.
     """
     chosen = F.broadcast(common.labelled_sample(labels, "toxic", per_class))
     sample = common.stored(
         docs.select("doc_id", common.text_or_empty().alias("text")).join(chosen, "doc_id"), "toxicity_sample"
     )
-    classes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    classes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(classes) < 2:
         share = float(next(iter(classes), 0.0))
-        return docs.select("doc_id", F.lit(share).alias("score"))
+        return docs.select("doc_id", *keep, F.lit(share).alias("score"))
     lexicon = learn_lexicon(sample)
-    ready = array_to_vector("features").alias("features")
-    rows = common.stored(text_features(sample, lexicon, ("label", "weight")), "toxicity_features")
-    calibrating = F.xxhash64("doc_id", F.lit("calibration")) % 3 == 0
-    fitted = rows.where(~calibrating).select("label", "weight", ready)
-    if fitted.select("label").distinct().count() < 2:
-        fitted = rows.select("label", "weight", ready)
-    trees = GBTClassifier(
-        labelCol="label", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=5, cacheNodeIds=False
-    ).fit(fitted)
-
-    def raw(frame: DataFrame) -> DataFrame:
-        kept = [c for c in frame.columns if c != "features"]
-        return trees.transform(frame.select(*kept, ready)).select(*kept, vector_to_array("probability")[1].alias("raw"))
-
-    # Two of each outcome at the ends keep the curve inside 0 and 1 where few rows were seen.
-    curve = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="score").fit(
-        raw(rows.where(calibrating)) if not rows.where(calibrating).isEmpty() else raw(rows)
-    )
-    return curve.transform(raw(text_features(docs, lexicon))).select(
-        "doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score")
-    )
+    # Each part holds its share of either class; a class has at most ``per_class`` rows.
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")) % PARTS
+    rows = common.stored(text_features(sample, lexicon, ("label", "weight")).withColumn("part", turn), "toxicity_features")
+    trees = _fit_trees(rows)
+    if min(classes.values()) < 2:
+        unseen = _tree_output(trees, rows)
+    else:
+        parts = [_tree_output(_fit_trees(rows.where(F.col("part") != p)), rows.where(F.col("part") == p)) for p in range(PARTS)]
+        unseen = reduce(DataFrame.unionByName, parts)
+    curve = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="fitted").fit(unseen)
+    trust = min(classes.values()) / (min(classes.values()) + TRUSTED_LABELS)
+    score = trust * F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("fitted"))) + (1 - trust) * F.col("raw")
+    return curve.transform(_tree_output(trees, text_features(docs, lexicon, keep))).select("doc_id", *keep, score.alias("score"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

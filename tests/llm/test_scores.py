@@ -59,3 +59,23 @@ def test_distinct_hits_are_counted_to_the_end_of_long_texts(spark):
     docs = spark.createDataFrame([(1, "zork " * 1200 + "blarg")], "doc_id bigint, text string")
     features = toxicity.text_features(docs, {"zork": 4.0, "blarg": 4.0}).first().features
     assert dict(zip(toxicity.FEATURES, features, strict=True))["distinct_hits"] == 2
+
+
+def test_few_labels_still_rank_toxic_texts_higher(spark):
+    # Insults made up for the test; three of 30 labelled texts are toxic.
+    texts = [f"you blarg{i} zorkface, you zorkface!" if i % 10 == 0 else f"the weather in town{i} is fine" for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(60)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+    toxic = [s for i, s in scores.items() if i % 10 == 0]
+    assert min(toxic) > max(s for i, s in scores.items() if i % 10)
+
+
+def test_prior_of_a_known_mixture():
+    """The share of good texts is found without a bad example."""
+    draw = np.random.default_rng(2)
+    for share in (0.3, 0.6, 0.9):
+        good, bad = draw.normal(0.7, 0.15, 20_000), draw.normal(0.2, 0.15, 20_000)
+        mixture = np.concatenate([good[: int(20_000 * share)], bad[: int(20_000 * (1 - share))]])
+        counts = [np.histogram(x, 100, (-0.5, 1.5))[0] for x in (mixture, draw.normal(0.7, 0.15, 2000))]
+        assert abs(quality.estimate_prior(*counts) - share) < 0.06
