@@ -8,6 +8,7 @@ to the shared storage before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import common
 from fleetpulse.llm.exact_duplicates import find_exact_duplicates
@@ -17,34 +18,59 @@ from fleetpulse.llm.secret_formats import mask_secrets
 from fleetpulse.llm.toxicity import score_toxicity
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not among ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of ``docs`` in which every row has a number of its own, and the name of that column.
+
+    Ids may be missing or repeated, so stages decide about rows by this number.
+    """
+    number = "row_number" + "_" * max(map(len, docs.columns))
+    return common.stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+
+
+def _kept(rows: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose number is the ``doc_id`` of a row of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias(number)), number, "left_anti").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are less likely toxic than not."""
-    scores = score_toxicity(docs, common.table(spark, sf_dir, "labels"))
-    return _without(docs, scores.where("score >= 0.5"))
+    """Documents that are less likely toxic than not, judged row by row.
+
+    Null texts are clean, repeated rows are judged alike, and rows without an
+    id are judged like others. An empty table stays empty.
+    """
+    rows, number = _numbered(docs)
+    scores = score_toxicity(rows, common.table(spark, sf_dir, "labels"), keep=(number,))
+    return _kept(rows, number, scores.where("score >= 0.5").select(F.col(number).alias("doc_id")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each distinct text, the one with the largest id."""
-    return _without(docs, find_exact_duplicates(docs).where("not kept"))
+    """One row of each distinct text, whatever the ids of its copies.
+
+    Null and empty texts are one text, of which one row stays. An empty table stays empty.
+    """
+    rows, number = _numbered(docs)
+    return _kept(rows, number, find_exact_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return _without(docs, find_near_duplicates(docs).where("not kept"))
+    """One row of each group of near copies, whatever their ids.
+
+    Repeated rows are near copies of each other. An empty table stays empty.
+    """
+    rows, number = _numbered(docs)
+    return _kept(rows, number, find_near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).where("not kept"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with asterisks in place of credentials."""
+    """All documents, with asterisks in place of credentials. Null texts, ids and repeated rows stay as they are."""
     return mask_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their ids and places in sequences of 1024 tokens."""
+    """The pieces of all documents with their ids and places in sequences of 1024 tokens.
+
+    Null texts are packed as empty ones, repeated rows again; an empty table gives no pieces.
+    """
     return pack(docs, common.tokenizer_file("byte_bpe_50k.json"))
 
 
