@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import approx, feed, fleets, graphs, maps, streams, streets, timetable, trams, trips
+from fleetpulse.plans import approx, feed, fleets, forecasts, graphs, maps, streams, streets, timetable, trams, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (trams, fleets, trips, maps, feed, approx, graphs, streams, streets, timetable)
+_MODULES = (trams, fleets, trips, maps, feed, approx, graphs, streams, streets, timetable, forecasts)
 
 _HELPERS = {
     "tram_observation_frame",
@@ -28,6 +28,7 @@ _HELPERS = {
     "cluster_locations",
     "next_arrivals",
     "stop_visits",
+    "next_messages",
 }
 
 
