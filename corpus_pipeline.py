@@ -7,6 +7,7 @@ to the shared storage before the next one reads it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,23 @@ from fleetpulse.llm.toxicity import score_toxicity
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """A stored copy of ``docs`` in which every row has a number of its own, and the name of that column.
+    """``docs`` with a number for every row, and the name of that column.
 
     Ids may be missing or repeated, so stages decide about rows by this number.
+    It is the row's place in its Parquet file, which no rerun changes; a table
+    that is not read straight from files is stored first.
     """
     number = "row_number" + "_" * max(map(len, docs.columns))
-    return common.stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+    places = [F.col("_metadata.file_path").alias(number + "file"), F.col("_metadata.row_index").alias(number)]
+    try:
+        placed = docs.select("*", *places)
+    except AnalysisException:
+        placed = common.stored(docs, "documents").select("*", *places)
+    # One row per file.
+    files = sorted(r[0] for r in placed.select(number + "file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), f"{number}before bigint, {number}file string")
+    place = F.col(number + "before") * (1 << 40) + F.col(number)
+    return placed.join(F.broadcast(numbers), number + "file").select(*docs.columns, place.alias(number)), number
 
 
 def _kept(rows: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
