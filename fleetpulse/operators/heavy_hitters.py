@@ -1,67 +1,26 @@
-"""Heavy hitters in bounded memory with mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters over its rows, reading them batch by
-batch; whenever more than ``k`` keys are held, the (k+1)-th largest count is
-subtracted from all and non-positive counters are dropped. Summaries of all
-tasks (at most tasks x k rows) are then added up and reduced the same way.
-Every estimate is at most the true count and at least the true count minus
-``rows / (k + 1)``.
-"""
+"""Heavy hitters in bounded memory with Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.workspace import shared_root
-
-
-def misra_gries_summary(k: int):
-    """Per-partition summarizer for ``mapInPandas`` over a ``key string`` column."""
-
-    def reduce(counts: dict) -> dict:
-        if len(counts) <= k:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {key: c - cut for key, c in counts.items() if c > cut}
-
-    def summarize(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for key, c in pdf["key"].value_counts(dropna=False).items():
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = reduce(counts)
-        if counts:
-            yield pd.DataFrame({"key": list(counts.keys()), "n": list(counts.values())})
-
-    return summarize
-
 
 def heavy_hitters(keys: DataFrame, error: float) -> DataFrame:
     """``key, count_estimate, total`` for every key that may hold ``error`` of the rows.
 
     ``keys`` has one string column ``key`` (never NULL). Keys holding at least
     ``2 * error`` of the rows always appear; keys below ``error`` never do.
+    Estimates are off by less than ``error`` of the rows. Every task keeps a
+    sketch of fixed size, so memory grows neither with rows nor with keys.
     """
-    k = math.ceil(1.0 / error)
-    partial = keys.mapInPandas(misra_gries_summary(k), "key string, n long")
-    # Summaries depend on row order, and the merged one is read twice (for the
-    # cut and for the estimates): checkpoint it (at most tasks x k rows).
-    shared_root(keys.sparkSession)
-    merged = partial.groupBy("key").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    # The (k+1)-th largest merged counter, 0 when there are at most k keys.
-    cut = (
-        merged.orderBy(F.col("n").desc()).limit(k + 1)
-        .agg(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0)).alias("_cut"))
-    )
-    total = keys.agg(F.count(F.lit(1)).alias("total"))
-    # Both one-row frames: safe to broadcast.
-    return (
-        merged.crossJoin(F.broadcast(cut))
-        .crossJoin(F.broadcast(total))
-        .select("key", (F.col("n") - F.col("_cut")).alias("count_estimate"), "total")
-        .where(F.col("count_estimate") >= F.lit(error) * F.col("total"))
+    # The sketch errs by at most 3.5 / tracked of the rows, far less than the half error kept between the cut and either bound.
+    tracked, cut = math.ceil(32 / error), 1.5 * error
+    found = keys.agg(
+        F.expr(f"approx_top_k(key, {math.ceil(1 / error)}, {tracked})").alias("top"), F.count("*").alias("total")
     )
+    return found.select(F.explode("top").alias("t"), "total").select(
+        F.col("t.item").alias("key"), F.col("t.count").alias("count_estimate"), "total"
+    ).where(F.col("count_estimate") >= cut * F.col("total"))

@@ -17,6 +17,7 @@ from fleetpulse.functions.schema import MESSAGE_SCHEMA
 from fleetpulse.operators import spikes as sp
 from fleetpulse.streaming import published
 from fleetpulse.streaming import spikes as ss
+from fleetpulse.streaming.latency import with_file_times
 from fleetpulse.workspace import path_exists
 
 DEFAULT_LATENESS = "32 days"
@@ -27,7 +28,7 @@ def message_stream(spark: SparkSession, path: str, max_files_per_batch: int | No
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    return with_file_times(reader.parquet(path))
 
 
 def start_spike_table(
@@ -77,7 +78,7 @@ def start_ranking(
     Each batch has its own folder, so a batch that is cut short or run again
     starts from the last complete ranking before it.
     """
-    spikes = spark.readStream.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes")
+    spikes = with_file_times(spark.readStream.schema(ss.SPIKE_SCHEMA).parquet(f"{root}/spikes"))
     locations = spikes.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("count"), F.min("delay_delta").alias("min_delta")
     )

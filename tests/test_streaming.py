@@ -7,7 +7,7 @@ from fleetpulse.operators import spikes as sp
 from fleetpulse.operators.observations import observations
 from fleetpulse.plans import feed, streams, streams_sql, trams_sql
 from fleetpulse.workspace import run_folder
-from fleetpulse.streaming import monitor, published, volume
+from fleetpulse.streaming import latency, monitor, published, volume
 from fleetpulse.streaming import spikes as ss
 from tests.conftest import assert_same_rows, duck_for, normalised_rows
 
@@ -196,3 +196,43 @@ def test_ranking_merged_over_batches_equals_full_ranking(spark, data_root):
     full = sp.top_locations(sp.spike_locations(spiked))
     assert first > 0
     assert normalised_rows(final.collect()) == normalised_rows(full.collect())
+
+
+def test_latency_of_every_ranking_batch(spark, data_root):
+    root = run_folder(spark, "test_latency")
+    trams = spark.read.parquet(f"{data_root}/sf0.01/trams.parquet")
+    sent = F.expr("try_cast(properties.last_position.origin_timestamp as timestamp)")
+    middle = trams.agg(F.percentile_approx(sent, 0.5)).first()[0]
+    trams.where(sent < F.lit(middle)).write.parquet(f"{root}/inbox/1")
+    spikes, ranking = monitor.start_monitor(spark, monitor.message_stream(spark, f"{root}/inbox/*"), root, every="0 seconds")
+    try:
+        for number in (1, 2):
+            if number == 2:
+                trams.where(sent >= F.lit(middle)).write.parquet(f"{root}/inbox/2")
+            spikes.processAllAvailable()
+            ranking.processAllAvailable()
+        rows = latency.ranking_latency(latency.batches(spark, spikes), latency.batches(spark, ranking)).collect()
+    finally:
+        spikes.stop()
+        ranking.stop()
+    assert len(rows) == len({r.batch_id for r in rows}) >= 2
+    assert sum(r.spikes for r in rows) == spark.read.parquet(f"{root}/spikes").count() > 0
+    assert all(r.landed < r.spikes_written < r.published and r.latency_ms > 0 for r in rows)
+
+
+def test_latency_counts_from_the_messages_behind_a_release(spark):
+    # Batch 1 reads nothing: it releases spikes of the messages that batch 0 read.
+    spikes = [(0, 50, 100, 150, 200, 300), (1, 0, None, None, 300, 400), (2, 9, 450, 460, 500, 600)]
+    ranking = [(0, 3, 250, 250, 310, 350), (1, 2, 390, 390, 410, 480), (2, 0, None, None, 480, 490), (3, 4, 590, 590, 610, 700)]
+    found = latency.ranking_latency(spark.createDataFrame(spikes, latency.BATCH_SCHEMA), spark.createDataFrame(ranking, latency.BATCH_SCHEMA))
+    assert sorted((r.batch_id, r.spikes, r.latency_ms) for r in found.collect()) == [(0, 3, 250), (1, 2, 380), (3, 4, 250)]
+
+
+def test_windows_are_appended_once_they_are_closed(spark, data_root):
+    root = run_folder(spark, "test_closed_hours")
+    source = f"{data_root}/sf0.001/feed_records.parque[t]"
+    whole = volume.replay_ingest_quality(spark, source, root).collect()
+    closed = spark.read.parquet(f"{root}/quality").select("topic", "w.start").collect()
+    newest = max(r.hour for r in whole)
+    assert 0 < len(closed) == len(set(closed)) < len(whole)
+    assert newest not in {r.start for r in closed}
