@@ -144,6 +144,17 @@ class Automaton:
         return (total + self.log[state].get(END, -12.0)) / (len(token) + 1)
 
 
+def other_tokens(text: str, spans: list[tuple[int, int, str]]) -> Iterator[re.Match]:
+    """Candidate tokens of ``text`` that touch none of its ``spans`` (by start), in one pass over both."""
+    passed, reach = 0, 0
+    for m in _CANDIDATE.finditer(text):
+        while passed < len(spans) and spans[passed][0] < m.end():
+            reach = max(reach, spans[passed][1])
+            passed += 1
+        if reach <= m.start():
+            yield m
+
+
 def examples_and_words(texts: DataFrame, per_kind: int) -> tuple[dict[str, list[str]], list[str]]:
     """Credentials that the known patterns find, by kind, and long words without digits; each at most ``per_kind``.
 
@@ -158,9 +169,9 @@ def examples_and_words(texts: DataFrame, per_kind: int) -> tuple[dict[str, list[
                 for start, end, kind in spans:
                     m = PATTERNS[kind][0].match(text, start)
                     add(lowest[kind], m.group(PATTERNS[kind][1]) if kind == "assign" else text[start:end])
-                for m in _CANDIDATE.finditer(text):
+                for m in other_tokens(text, spans):
                     # Tokens with digits could be credentials of a kind not known yet.
-                    if not any(map(str.isdigit, m.group())) and not any(a < m.end() and m.start() < b for a, b, _ in spans):
+                    if not any(map(str.isdigit, m.group())):
                         add(lowest["word"], m.group())
         rows = [(k, t, h) for k, own in lowest.items() for t, h in sorted(own.items(), key=lambda x: x[1])[:per_kind]]
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
@@ -188,13 +199,11 @@ def scanner(texts: DataFrame, per_kind: int) -> Callable[[str], list[tuple[int,
     ordinary = Automaton(words) if words else None
 
     def learnt(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
-        for m in _CANDIDATE.finditer(text):
+        for m in other_tokens(text, spans):
             token = m.group()
             # A format mixes digits and letters; runs of one class are words or numbers.
             if token.isalpha() or token.isdigit() or not any(map(str.isdigit, token)):
                 continue
-            if any(a < m.end() and m.start() < b for a, b, _ in spans):
-                continue
             explained = max(a.bits(token) for a in automata)
             if explained >= LEAST_BITS and (ordinary is None or explained - ordinary.bits(token) >= LEAST_GAIN):
                 yield m.start(), m.end(), "format"
@@ -242,10 +251,14 @@ def mask_secrets(docs: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> DataFram
         for batch in batches:
             texts = batch.column(place).to_pylist()
             for row, text in enumerate(texts):
-                for start, end, kind in scan(text) if text else ():
+                spans = scan(text) if text else []
+                letters = list(text) if spans else []
+                for start, end, kind in spans:
                     if kind == "assign":
                         start = PATTERNS[kind][0].match(text, start).start(2)
-                    texts[row] = texts[row][:start] + "*" * (end - start) + texts[row][end:]
+                    letters[start:end] = "*" * (end - start)
+                if spans:
+                    texts[row] = "".join(letters)
             columns = list(batch.columns)
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)

@@ -1,4 +1,5 @@
 import random
+import time
 
 from fleetpulse.llm.quotations import link_quotations, nearest_earlier
 from fleetpulse.llm.similar_lines import candidate_pairs, characters, edit_distance, find_similar_lines, line_keys, lines_of_documents
@@ -96,6 +97,15 @@ def test_longer_lines_may_differ_in_more_places(spark):
     assert sorted(r.n_links for r in find_similar_lines(docs).collect()) == wanted
 
 
+def test_a_very_long_line_without_spaces_is_read_in_one_pass(spark):
+    draw = random.Random(8)
+    line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz😀", k=400_000))
+    docs = spark.createDataFrame([(1, line), (2, line), (3, line[::-1])], "doc_id bigint, text string")
+    start = time.monotonic()
+    assert sorted((r.copies, r.n_links) for r in find_similar_lines(docs).collect()) == [(1, 0), (2, 0)]
+    assert time.monotonic() - start < 90
+
+
 def test_every_document_that_holds_a_line_is_named(spark):
     passage = "The same passage stands in several of these documents."
     rows = [(1, f"one\n{passage}"), (2, f"{passage}\n{passage}"), (3, passage[:-1]), (None, f"two\n{passage}"), (None, "two")]

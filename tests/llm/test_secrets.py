@@ -1,8 +1,9 @@
 import random
+import re
 
 import pytest
 
-from fleetpulse.llm.secret_formats import Automaton, base_spans, find_secrets, mask_secrets
+from fleetpulse.llm.secret_formats import Automaton, base_spans, find_secrets, mask_secrets, other_tokens
 
 
 def made_up_key(draw, prefix="AKIA"):
@@ -28,6 +29,27 @@ def test_known_patterns(text, spans):
     assert base_spans(text) == spans
 
 
+def test_known_patterns_equal_a_plain_search():
+    draw = random.Random(5)
+    # Pieces of made-up credentials, joined at random.
+    pieces = ["token", "Secret", "passwd", "PASSWORD", "api_key", "apikey", "=", ": ", " = ", "'", '"', " ", "\n", "AKIA", "ABC234", "abc", "9f" * 7, "0", "é"]
+    plain = [
+        ("assign", re.compile(r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 6),
+        ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
+        ("hex", re.compile("[0-9a-f]+"), 0, 24),
+    ]
+    found = 0
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 25)))
+        wanted = [(m.start(), rank, m.end()) for rank, (_, p, group, least) in enumerate(plain) for m in p.finditer(text) if len(m.group(group)) >= least]
+        spans = base_spans(text)
+        assert spans == [(a, b, plain[rank][0]) for a, rank, b in sorted(wanted)], text
+        free = [m.span() for m in other_tokens(text, [])]
+        assert [m.span() for m in other_tokens(text, spans)] == [(a, b) for a, b in free if not any(s < b and a < e for s, e, _ in spans)]
+        found += len(spans)
+    assert found > 1000
+
+
 def test_automaton_prefers_its_format():
     draw = random.Random(1)
     keys = Automaton([made_up_key(draw) for _ in range(200)])
