@@ -2,7 +2,16 @@ import random
 import time
 
 from fleetpulse.llm.quotations import link_quotations, nearest_earlier
-from fleetpulse.llm.similar_lines import candidate_pairs, characters, edit_distance, find_similar_lines, line_keys, lines_of_documents
+from fleetpulse.llm.similar_lines import (
+    LAST_BITS,
+    candidate_pairs,
+    characters,
+    edit_distance,
+    find_similar_lines,
+    line_keys,
+    lines_of_documents,
+    long_line_keys,
+)
 
 
 def plain_distance(a, b):
@@ -97,6 +106,33 @@ def test_longer_lines_may_differ_in_more_places(spark):
     assert sorted(r.n_links for r in find_similar_lines(docs).collect()) == wanted
 
 
+def test_long_lines_share_one_of_few_keys(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdeñ", k=draw.randint(1, 9))) for _ in range(300)]
+    rows = []
+    for number in range(60):
+        line = other = " ".join(draw.choices(words, k=draw.randint(20, 120)))
+        for _ in range(len(line) // 30 - 1):
+            place = draw.choice([i for i, x in enumerate(other) if x == " "] + [draw.randrange(len(other))])
+            other = other[:place] + draw.choice(["", " ", "x", " " + other[place]]) + other[place + 1 :]
+        rows += [(number, line), (number, other)]
+    frame = spark.createDataFrame(rows, "number int, line string")
+    found = {}
+    for r in long_line_keys(frame, 1, 30, []).collect():
+        assert len(r["keys"]) <= 2 * (len(r.line) // 30) + 1
+        found.setdefault(r.number, []).append((len(r.line), [(x & ~LAST_BITS, x & LAST_BITS) for x in r["keys"]]))
+    for (size, keys), (other_size, others) in found.values():
+        assert any(x == y and abs(i - j) <= min(size, other_size) // 30 for x, i in keys for y, j in others)
+
+
+def test_lines_too_long_for_places_are_linked(spark):
+    draw = random.Random(7)
+    line = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(11_000))
+    assert len(line) > LAST_BITS
+    docs = spark.createDataFrame([(1, line), (2, "x" + line[1:]), (3, line[:300]), (4, line[5:300])], "doc_id bigint, text string")
+    assert [r.n_links for r in find_similar_lines(docs).collect()] == [1, 1, 1, 1]
+
+
 def test_a_very_long_line_without_spaces_is_read_in_one_pass(spark):
     draw = random.Random(8)
     line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz😀", k=400_000))
