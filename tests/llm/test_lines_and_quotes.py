@@ -1,6 +1,8 @@
 import random
 import time
 
+from pyspark.sql import functions as F
+
 from fleetpulse.llm.quotations import link_quotations, nearest_earlier
 from fleetpulse.llm.similar_lines import (
     LAST_BITS,
@@ -11,6 +13,8 @@ from fleetpulse.llm.similar_lines import (
     line_keys,
     lines_of_documents,
     long_line_keys,
+    long_line_pairs,
+    within,
 )
 
 
@@ -125,6 +129,32 @@ def test_long_lines_share_one_of_few_keys(spark):
         assert any(x == y and abs(i - j) <= min(size, other_size) // 30 for x, i in keys for y, j in others)
 
 
+def test_one_common_piece_does_not_make_long_lines_meet(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefgh", k=8)) for _ in range(4000)]
+    lines = [" ".join(["together", *draw.sample(words, 19)]) for _ in range(60)]
+    near = lines[0][:50] + "x" + lines[0][51:]
+    frame = spark.createDataFrame([((i + 1) * (LAST_BITS + 1) + len(x), x) for i, x in enumerate([*lines, near])], "sized bigint, line string")
+    pairs = {}
+    for shared in (1, 2):
+        places = long_line_keys(frame, 1, 30, [], shared).selectExpr("sized", "explode(keys) key")
+        pairs[shared] = {(r.src >> 16, r.dst >> 16) for r in long_line_pairs(places, 1, 30, shared).collect()}
+    assert (1, 61) in pairs[2] <= pairs[1]
+    assert len(pairs[2]) < 20 < len(pairs[1])
+
+
+def test_long_lines_are_compared_exactly(spark):
+    draw = random.Random(12)
+    rows = [("a" * 70, "a" * 69 + "b"), ("ab" * 40, "ba" * 40), ("x" * 60, "x" * 60)]
+    for _ in range(120):
+        line = "".join(draw.choices("abñ😀 ", k=draw.randint(60, 150)))
+        rows.append((line, edited(draw, line, draw.randint(0, 7))))
+    frame = spark.createDataFrame(rows, "a string, b string")
+    found = frame.select("a", "b", within(frame.a, frame.b, F.floor(F.least(F.length("a"), F.length("b")) / 30).cast("int")).alias("near")).collect()
+    assert {r.near for r in found} == {True, False}
+    assert all(r.near == (plain_distance(r.a, r.b) <= min(len(r.a), len(r.b)) // 30) for r in found)
+
+
 def test_lines_too_long_for_places_are_linked(spark):
     draw = random.Random(7)
     line = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(11_000))
